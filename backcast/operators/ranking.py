@@ -152,7 +152,7 @@ def model_win_counts(
 def quartile_stats(values: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
     """Per group: ``n``, ``mean_value``, linearly interpolated ``q1``,
     ``median``, ``q3`` and box-plot whiskers (furthest values within 1.5 IQR
-    of the box, never inside it) with the count of values beyond them.
+    of the box, never inside it) and ``n_outliers``, the values beyond them.
 
     Quartiles use Spark's exact ``percentile``; whiskers are a second partial
     aggregate after joining the per-group fences back to the values.
@@ -185,11 +185,15 @@ def quartile_stats(values: DataFrame, keys: list[str], x: str = "x") -> DataFram
             F.max(F.when(F.col(x) <= F.col("_hi"), F.col(x))).alias("_wh"),
             F.first("_q1").alias("_q1"),
             F.first("_q3").alias("_q3"),
+            F.count(F.when((F.col(x) < F.col("_lo")) | (F.col(x) > F.col("_hi")), 1)).alias(
+                "n_outliers"
+            ),
         )
         .select(
             *keys,
             F.least("_wl", "_q1").alias("whisker_low"),
             F.greatest("_wh", "_q3").alias("whisker_high"),
+            "n_outliers",
         )
     )
     return q.join(inner, keys, "inner")
