@@ -45,3 +45,32 @@ def folder_tag(folder: str) -> str:
     import hashlib
 
     return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Python stages (the model fits) import ``backcast`` on the executors.  When
+    the package is not installed there, a zip of it is added to the session
+    with ``addPyFile`` once per SparkContext, as ``--py-files`` would.
+    """
+    import tempfile
+    import zipfile
+
+    import backcast
+
+    sc = spark.sparkContext
+    if getattr(sc, "_backcast_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(backcast.__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="backcast-"), "backcast.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(out)
+    sc._backcast_shipped = True
