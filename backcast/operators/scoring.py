@@ -80,26 +80,32 @@ def model_entries(models: Mapping[str, Column]) -> Column:
     )
 
 
-def explode_models(series: DataFrame, models: Mapping[str, Column]) -> DataFrame:
-    """One row per series and model with its cleaned forecast array."""
-    return series.select(
-        "*", F.inline(model_entries(models))
-    )
-
-
-def score_models(series: DataFrame, models: Mapping[str, Column]) -> DataFrame:
+def explode_models(
+    series: DataFrame, models: Mapping[str, Column], drop_absent: bool = False
+) -> DataFrame:
+    """One row per series and model with its cleaned forecast array; with
+    ``drop_absent`` a model that gave no forecast (NULL array) has no row."""
+    out = series.select("*", F.inline(model_entries(models)))
+    return out.where(F.col("forecasts").isNotNull()) if drop_absent else out
+
+
+def score_models(
+    series: DataFrame, models: Mapping[str, Column], drop_absent: bool = False
+) -> DataFrame:
     """Leaderboard rows ``(merchant_id, Model, model_order, MAPE..MASE)``."""
-    exploded = explode_models(series, models)
+    exploded = explode_models(series, models, drop_absent)
     m = metric_struct(F.col("actuals"), F.col("forecasts"), F.col("scale"))
     return exploded.select(
         KEY, "Model", "model_order", m.alias("m")
     ).select(KEY, "Model", "model_order", *[F.col("m")[x].alias(x) for x in METRICS])
 
 
-def long_forecasts(series: DataFrame, models: Mapping[str, Column]) -> DataFrame:
+def long_forecasts(
+    series: DataFrame, models: Mapping[str, Column], drop_absent: bool = False
+) -> DataFrame:
     """One row per series, model and step:
     ``(merchant_id, Model, model_order, step, date, actual, forecast)``."""
-    exploded = explode_models(series, models)
+    exploded = explode_models(series, models, drop_absent)
     steps = F.transform(
         F.sequence(F.lit(1), F.size("actuals")),
         lambda k: F.struct(

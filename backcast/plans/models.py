@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backcast.config import DRIVERS, HORIZON
 from backcast.operators import features
-from backcast.operators.fitted import fit_models, forecast_column, model_columns
+from backcast.operators.fitted import fit_models, model_columns
 from backcast.operators.prepare import clean_series, prepare_panel
 from backcast.operators.scoring import long_forecasts, score_models
 from backcast.operators.series import with_holdout
@@ -49,7 +49,7 @@ def design_series(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def _forecast_rows(fitted: DataFrame, model: str) -> DataFrame:
-    long = long_forecasts(fitted, model_columns([model]))
+    long = long_forecasts(fitted, model_columns([model]), drop_absent=True)
     return long.select(KEY, F.col("step").cast("int").alias("step"), "date", "forecast")
 
 
@@ -60,7 +60,7 @@ def fitted_forecasts(spark: SparkSession, folder: str, model: str) -> DataFrame:
     series = design_series(panel) if model == "Linear Regression" else holdout_series(panel)
     fitted = fit_models(spark, series, [model])
 
-    return _forecast_rows(fitted.where(F.col(forecast_column(model)).isNotNull()), model)
+    return _forecast_rows(fitted, model)
 
 
 def forecast_ses(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,13 +96,8 @@ def smoothing_backtest(spark: SparkSession, folder: str) -> DataFrame:
     series = holdout_series(load_panel(spark, folder))
     models = ["SES", "Holt", "Holt-Winters"]
     fitted = fit_models(spark, series, models)
-    scored = score_models(fitted, model_columns(models))
-
-    applies = fitted.select(KEY, F.col(forecast_column("Holt-Winters")).isNotNull().alias("_hw"))
-    return (
-        scored.join(applies, KEY, "inner")
-        .where((F.col("Model") != "Holt-Winters") | F.col("_hw"))
-        .select(*LEADERBOARD_COLUMNS)
+    return score_models(fitted, model_columns(models), drop_absent=True).select(
+        *LEADERBOARD_COLUMNS
     )
 
 
