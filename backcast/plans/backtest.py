@@ -10,10 +10,26 @@ from backcast.config import BASELINE_MODELS, HORIZON, METRICS, check_metric
 from backcast.operators import ranking
 from backcast.operators.scoring import long_forecasts, score_models
 from backcast.plans.common import baseline_models, holdout_series, load_panel
+from backcast.sql import load_sql
 
 KEY = "merchant_id"
 LEADERBOARD_COLUMNS = [KEY, "Model", "model_order", *METRICS]
 
+# Reference SQL of the baseline jobs (see backcast.sql).
+BASELINE_BACKTEST_SQL = load_sql(__file__, "baseline_backtest")
+MASE_SCALE_SQL = load_sql(__file__, "mase_scale")
+METRIC_SQL = {
+    m: f'SELECT merchant_id, "Model" AS model, "{m}" FROM ({BASELINE_BACKTEST_SQL})'
+    for m in METRICS
+}
+BEST_MODEL_SQL = f"""
+SELECT "Model", merchant_id, 'MAPE' AS "Best_By", "MAPE", "sMAPE", "MAE", "RMSE", "MASE"
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY "MAPE", model_order) AS rn
+  FROM ({BASELINE_BACKTEST_SQL}) WHERE "MAPE" IS NOT NULL AND NOT isnan("MAPE")
+) WHERE rn = 1
+"""
+
 
 def baseline_leaderboard(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Five metrics of the four baselines for every clean series."""

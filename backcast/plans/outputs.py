@@ -16,12 +16,21 @@ from backcast.operators import ranking
 from backcast.operators.revisions import latest_versions
 from backcast.operators.scoring import _clean_array
 from backcast.plans.backtest import baseline_leaderboard
+from backcast.plans.backtest import BASELINE_BACKTEST_SQL
+from backcast.plans.panel import MERGE_PANEL_REVISIONS_SQL
 from backcast.plans.common import baseline_models, holdout_series, load_panel
 from backcast.session import folder_tag, output_path
 from backcast.sources.schemas import BEST_MODEL_SCHEMA, LEADERBOARD_SCHEMA
 from backcast.sources.sinks import read_by_key, read_table, write_by_key, write_table
 
 KEY = "merchant_id"
+
+# Reference SQL: the revised-panel backtest is the baseline backtest over the
+# latest version of each merchant month.
+BACKTEST_REVISED_PANEL_SQL = (
+    f"WITH merchant_months AS ({MERGE_PANEL_REVISIONS_SQL}) "
+    f"SELECT * FROM ({BASELINE_BACKTEST_SQL})"
+)
 SERIES_METRICS_SCHEMA = StructType(
     [f for f in LEADERBOARD_SCHEMA.fields if f.name != "model_order"]
 )

@@ -15,10 +15,16 @@ from backcast.session import folder_tag, output_path
 from backcast.sources.panel_table import upsert_latest
 from backcast.sources.sinks import write_table
 from backcast.sources.schemas import PANEL_SCHEMA
+from backcast.sql import load_sql
 
 KEY = "merchant_id"
 DEFAULT_MERCHANT = "M00012345"
 
+# Reference SQL of panel jobs (see backcast.sql).
+DISTINCT_SERIES_SQL = load_sql(__file__, "distinct_series")
+PANEL_QUALITY_REPORT_SQL = load_sql(__file__, "panel_quality_report")
+MERGE_PANEL_REVISIONS_SQL = load_sql(__file__, "merge_panel_revisions")
+
 
 def scan_rows(panel: DataFrame) -> DataFrame:
     """The feed with NaN as NULL in every double column, ``month`` (the date

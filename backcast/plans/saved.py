@@ -12,9 +12,15 @@ from backcast.operators.prepare import prepare_panel
 from backcast.plans.common import load_panel, load_scores, load_sheets
 from backcast.session import folder_tag, output_path
 from backcast.sources.sinks import write_table
+from backcast.sql import load_sql
 
 KEY = "merchant_id"
 
+# Reference SQL of saved-result jobs (see backcast.sql).
+LATEST_SAVED_SCORES_SQL = load_sql(__file__, "latest_saved_scores")
+VALIDATE_HORIZON_SQL = load_sql(__file__, "validate_horizon")
+LEADERBOARD_REPORT_SQL = load_sql(__file__, "leaderboard_report")
+
 
 def scan_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved score row with its declared types; NaN metrics as NULL."""

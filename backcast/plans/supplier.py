@@ -17,11 +17,15 @@ from backcast.operators.series import series_rows, with_holdout
 from backcast.operators.scoring import score_models
 from backcast.plans.common import baseline_models
 from backcast.sources.tables import table_path
+from backcast.sql import load_sql
 
 KEY = "merchant_id"
 FIRST_DAY = "1996-01-01"
 END_DAY = "2001-01-01"
 
+# Reference SQL of the supplier panel (see backcast.sql).
+SUPPLIER_MONTH_PANEL_SQL = load_sql(__file__, "supplier_month_panel")
+
 
 def supplier_month_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, spend, orders and promotion flag per supplier for
