@@ -243,40 +243,53 @@ def _sse(res):
     return np.where(np.isfinite(s), s, np.inf)
 
 
-def _lm(Y, T, P, iters=200, resid=None):
-    """Batched Levenberg-Marquardt on rows of P; weights stay within [0, 1]."""
+def _lm(Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10):
+    """Batched Levenberg-Marquardt on rows of P; weights stay within [0, 1].
+
+    A series leaves the working set once its damping is very large or its SSE
+    has not improved by more than ``rtol`` (relative) for ``patience``
+    iterations, so later iterations only pay for series still moving.
+    """
     B, nP = P.shape
     P = P.copy()
     lam = np.full(B, 1e-3)
-    r0 = resid(Y, T, P)
-    cur = _sse(r0)
+    r_all = resid(Y, T, P)
+    cur = _sse(r_all)
+    ref = cur.copy()
+    stale = np.zeros(B, dtype=int)
+    eye = np.eye(nP)
     for _ in range(iters):
-        h = 1e-6 * np.maximum(np.abs(P), 1e-2)
-        rep = np.repeat(P[:, None, :], nP, axis=1) + h[:, :, None] * np.eye(nP)[None]
-        Yr = np.repeat(Y, nP, axis=0)
-        Tr = np.repeat(T, nP)
-        rj = resid(Yr, Tr, rep.reshape(B * nP, nP)).reshape(B, nP, -1)
-        J = (rj - r0[:, None, :]) / h[:, :, None]
+        act = np.flatnonzero((lam < 1e8) & (stale < patience))
+        if act.size == 0:
+            break
+        Pa, Ya, Ta, r0 = P[act], Y[act], T[act], r_all[act]
+        n = act.size
+        h = 1e-6 * np.maximum(np.abs(Pa), 1e-2)
+        rep = np.repeat(Pa[:, None, :], nP, axis=1) + h[:, :, None] * eye[None]
+        rj = resid(np.repeat(Ya, nP, axis=0), np.repeat(Ta, nP), rep.reshape(n * nP, nP))
+        J = (rj.reshape(n, nP, -1) - r0[:, None, :]) / h[:, :, None]
         J = np.where(np.isfinite(J), J, 0.0)
         JJ = np.einsum("bpt,bqt->bpq", J, J)
         g = np.einsum("bpt,bt->bp", J, np.where(np.isfinite(r0), r0, 0.0))
         diag = np.einsum("bpp->bp", JJ)
-        A = JJ + (lam[:, None] * np.maximum(diag, 1e-12))[:, :, None] * np.eye(nP)[None]
+        A = JJ + (lam[act][:, None] * np.maximum(diag, 1e-12))[:, :, None] * eye[None]
         try:
             step = -np.linalg.solve(A, g[..., None])[..., 0]
         except np.linalg.LinAlgError:
             step = -np.einsum("bpq,bq->bp", np.linalg.pinv(A), g)
-        trial = P + np.where(np.isfinite(step), step, 0.0)
+        trial = Pa + np.where(np.isfinite(step), step, 0.0)
         trial[:, :3] = np.clip(trial[:, :3], 0.0, 1.0)
-        rt = resid(Y, T, trial)
+        rt = resid(Ya, Ta, trial)
         st = _sse(rt)
-        better = st < cur
-        P[better] = trial[better]
-        r0[better] = rt[better]
-        cur = np.where(better, st, cur)
-        lam = np.where(better, np.maximum(lam / 3.0, 1e-12), np.minimum(lam * 4.0, 1e12))
-        if np.all(lam >= 1e8):
-            break
+        better = st < cur[act]
+        idx = act[better]
+        P[idx] = trial[better]
+        r_all[idx] = rt[better]
+        cur[idx] = st[better]
+        lam[act] = np.where(better, np.maximum(lam[act] / 3.0, 1e-12), np.minimum(lam[act] * 4.0, 1e12))
+        moved = cur[act] < ref[act] * (1.0 - rtol)
+        ref[act] = np.where(moved, cur[act], ref[act])
+        stale[act] = np.where(moved, 0, stale[act] + 1)
     return P, cur
 
 
