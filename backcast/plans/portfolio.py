@@ -84,7 +84,7 @@ def _model_map(models: list[str]) -> dict:
     return {m: F.col(forecast_column(m)) for m in models}
 
 
-def portfolio_status(prepared: DataFrame, fitted: DataFrame) -> DataFrame:
+def status_with_fits(prepared: DataFrame, fitted: DataFrame) -> DataFrame:
     """Series status with merchants whose fits were not finite marked
     ``fit_failed`` and the failing models named."""
     status = series_status(prepared)
@@ -126,7 +126,7 @@ def run_portfolio(
     lb = score_models(kept, mm).select(*LEADERBOARD_COLUMNS)
     best = ranking.best_model(lb, metric)
     fc = long_forecasts(kept, mm)
-    status = portfolio_status(prepared, fitted)
+    status = status_with_fits(prepared, fitted)
     paths = {n: os.path.join(target, n) for n in ("status", "leaderboard", "best_models", "forecasts")}
     write_table(status, paths["status"], status.schema)
     write_table(lb, paths["leaderboard"], LEADERBOARD_SCHEMA)
@@ -231,3 +231,23 @@ def backtest_series(
     metrics, _ = run_series(spark, panel, mid, target, metric)
     return metrics
 
+
+
+def portfolio_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every merchant in the portfolio backtest: ``ok`` or the
+    first reason it was left out, fits without finite forecasts included."""
+    return _portfolio(spark, folder)["status"]
+
+
+def series_forecast_wide(
+    spark: SparkSession, folder: str, merchant_id: str | None = None
+) -> DataFrame:
+    """Wide holdout forecast table of one merchant's eight-model backtest:
+    ``date``, ``merchant_id``, ``Actual`` and one column per model."""
+    panel = load_panel(spark, folder)
+    mid = merchant_id or first_ok_merchant(spark, panel)
+    target = output_path(spark, "series-" + folder_tag(folder))
+    if mid is None:
+        return spark.createDataFrame([], "date date, merchant_id string, Actual double")
+    run_series(spark, panel, mid, target)
+    return spark.read.parquet(os.path.join(target, mid, "forecast"))
