@@ -1,9 +1,8 @@
 """Fitted forecasters on Spark: SES, Holt, Holt-Winters, SARIMA and the
 driver regression.
 
-Series rows (one per clean merchant, values as arrays) are spread over tasks
-by a hash of the merchant id and handed to NumPy fits in Arrow batches with
-``mapInPandas``.  A batch is fitted as a whole (vectorised across series), so
+Series rows (one per clean merchant, values as arrays) are spread evenly over
+tasks and handed to NumPy fits in Arrow batches with ``mapInPandas``.  A batch is fitted as a whole (vectorised across series), so
 Python cost per series is small; each task only ever holds its own batch.
 The stage passes every input column through and adds one forecast array per
 model, so scoring needs no join back to the series.
@@ -112,7 +111,11 @@ def fit_models(
                 yield _fit_batch(pdf, wanted, horizon)[out_schema.fieldNames()]
 
     ship_package(spark)
-    spread = series.repartition(fit_parallelism(spark), KEY)
+    # Round-robin with an explicit count: adaptive execution keeps it (a hash
+    # repartition on the merchant is dropped when the input is already
+    # clustered by merchant, and the small series shuffle would then be
+    # coalesced into a few CPU-bound tasks), and tasks get equal series counts.
+    spread = series.repartition(fit_parallelism(spark))
     return spread.mapInPandas(run, out_schema)
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backcast.config import HORIZON, METRICS, MODEL_ORDER
+from backcast.config import BASELINE_MODELS, HORIZON, METRICS, MODEL_ORDER
 from backcast.operators import ranking
 from backcast.operators.revisions import latest_versions
 from backcast.operators.scoring import _clean_array
-from backcast.plans.backtest import baseline_leaderboard
+from backcast.plans.backtest import baseline_leaderboard, baseline_long
 from backcast.plans.backtest import BASELINE_BACKTEST_SQL
 from backcast.plans.panel import MERGE_PANEL_REVISIONS_SQL
 from backcast.plans.common import baseline_models, holdout_series, load_panel
@@ -65,6 +65,37 @@ def sink_series_metrics(spark: SparkSession, folder: str, target: str | None = N
     return read_by_key(spark, path, KEY, SERIES_METRICS_SCHEMA)
 
 
+def wide_forecasts(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """One row per clean merchant and holdout month: ``date``,
+    ``merchant_id``, ``Actual`` and one column per baseline model; a model
+    with no forecast for any series is left out.  The pivot groups on the
+    merchant, so it reuses the series' partitioning."""
+    long = baseline_long(panel, horizon).where(F.col("forecast").isNotNull())
+    present = list(BASELINE_MODELS)
+    wide = (
+        long.groupBy("date", KEY, F.col("actual").alias("Actual"))
+        .pivot("Model", present)
+        .agg(F.first("forecast"))
+    )
+    keep = [m for m in present if m in wide.columns]
+    return wide.select("date", KEY, "Actual", *keep)
+
+
+def forecast_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout actuals and baseline forecasts of every clean merchant, one
+    column per model."""
+    return wide_forecasts(load_panel(spark, folder))
+
+
+def sink_series_forecast(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write each clean merchant's wide forecast table into its own folder
+    (rewriting a merchant replaces only its folder) and read all back."""
+    wide = wide_forecasts(load_panel(spark, folder))
+    path = _target(spark, "series_forecast", folder, target)
+    write_by_key(wide, path, KEY, wide.schema)
+    return read_by_key(spark, path, KEY, wide.schema).select(*wide.columns)
+
+
 def _best_label(models: dict) -> F.Column:
     """Label of the best baseline by MAPE computed on the series row."""
     from backcast.operators.scoring import metric_struct
