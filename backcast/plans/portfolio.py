@@ -22,7 +22,7 @@ from backcast.operators.prepare import filter_series, prepare_panel, series_stat
 from backcast.operators.scoring import _clean_array, long_forecasts, score_models
 from backcast.plans.common import baseline_models, load_panel
 from backcast.plans.models import design_series
-from backcast.session import folder_tag, output_path
+from backcast.session import checkpoint_dir, folder_tag, output_path
 from backcast.sources.schemas import BEST_MODEL_SCHEMA, LEADERBOARD_SCHEMA
 from backcast.sources.sinks import read_table, write_table
 
@@ -74,6 +74,7 @@ def fitted_series(
         "failed_models", F.array_compact(failed)
     )
     # Persist first so writing the checkpoint does not run the fits again.
+    checkpoint_dir(spark)
     out = out.persist()
     saved = out.checkpoint(eager=True)
     out.unpersist()

@@ -13,12 +13,27 @@ import os
 from pyspark.sql import SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, or None when unset."""
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        return found
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, registered with its SparkContext.
+
+    Read from ``spark.checkpoint.dir`` (or a folder already set on the
+    context).  Only a local session may go without one: it gets a fresh
+    scratch folder, as tests do.  A cluster session without one is an error,
+    because every executor must reach the folder.
+    """
+    sc = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not found:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on storage every executor can reach"
+            )
+        import tempfile
+
+        found = os.path.join(tempfile.mkdtemp(prefix="run-"), "checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
+    return found
 
 
 def output_root(spark: SparkSession) -> str:
@@ -26,12 +41,7 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.backcast.output.dir", None)
     if root:
         return root
-    ck = checkpoint_dir(spark)
-    if not ck:
-        raise RuntimeError(
-            "no output folder: set spark.backcast.output.dir or spark.checkpoint.dir"
-        )
-    return os.path.join(ck, "backcast-output")
+    return os.path.join(checkpoint_dir(spark), "backcast-output")
 
 
 def output_path(spark: SparkSession, name: str) -> str:
