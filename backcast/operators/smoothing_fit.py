@@ -12,10 +12,16 @@ and ``0 <= gamma <= 1 - alpha``:
 * SES and Holt are affine in their initial states for fixed weights, so the
   best initial states have a closed form.  A grid over the weights followed
   by a shrinking pattern search gives the optimum.
-* Holt-Winters (multiplicative season) is not; it starts from classical
-  decomposition estimates, picks the two best points of a coarse weight grid
-  and refines weights and initial states jointly from each with
-  Levenberg-Marquardt (Marquardt 1963), keeping the better fit.
+* For the shared weight grid of Holt the one-step residuals are a linear
+  map of the data, built once per grid point from unit impulses and applied
+  to every series with one matrix product.
+* Holt-Winters (multiplicative season) is not affine in its states; it starts
+  from classical decomposition estimates, picks the two best points of a
+  coarse weight grid and refines weights and initial states jointly from each
+  with Levenberg-Marquardt (Marquardt 1963), keeping the better fit.  A weight
+  on a bound whose descent direction leaves the box is held for that step
+  (a projected step), which avoids zig-zagging when the best trend or season
+  weight is 0.
 """
 
 from __future__ import annotations
@@ -112,17 +118,66 @@ def _holt_run(Y, T, alpha, beta, l0, b0, with_y=True):
     return res, lvl, tr
 
 
-def _holt_sse(Y, T, alpha, beta):
-    """SSE at the best initial (level, trend) for each weight pair."""
+def _holt_stacked(Y, T, alpha, beta):
+    """Residuals of Holt's method from the base start ``(y[1], y[2] - y[1])``
+    and its responses to a unit change of the initial level and trend, run as
+    one stacked recursion; each (B,G,Tm), zero after a series' end."""
+    B, Tm = Y.shape
     G = alpha.shape[1]
-    l_base = np.repeat(Y[:, :1], G, axis=1)
-    b_base = np.repeat(Y[:, 1:2] - Y[:, :1], G, axis=1)
-    r, _, _ = _holt_run(Y, T, alpha, beta, l_base, b_base)
-    zeros = np.zeros_like(l_base)
-    ones = np.ones_like(l_base)
-    u, _, _ = _holt_run(Y, T, alpha, beta, ones, zeros, with_y=False)
-    v, _, _ = _holt_run(Y, T, alpha, beta, zeros, ones, with_y=False)
-    # residual e = r + u*dl + v*db (responses enter with the sign of e)
+    a = alpha[..., None]
+    b = beta[..., None]
+    lvl = np.zeros((B, G, 3))
+    tr = np.zeros((B, G, 3))
+    lvl[..., 0] = Y[:, :1]
+    tr[..., 0] = Y[:, 1:2] - Y[:, :1]
+    lvl[..., 1] = 1.0
+    tr[..., 2] = 1.0
+    res = np.zeros((B, G, 3, Tm))
+    with_y = np.array([1.0, 0.0, 0.0])
+    for t in range(Tm):
+        yhat = lvl + tr
+        e = Y[:, t, None, None] * with_y - yhat
+        res[..., t] = e
+        new_l = yhat + a * e
+        tr = b * (new_l - lvl) + (1.0 - b) * tr
+        lvl = new_l
+    live = (np.arange(Tm)[None, :] < T[:, None])[:, None, :]
+    return res[:, :, 0] * live, res[:, :, 1] * live, res[:, :, 2] * live
+
+
+def _holt_grid_responses(Tm, alpha, beta):
+    """For weights shared by every series (alpha, beta of shape (G,)): the
+    one-step residual of each step as a linear map of the data, ``M`` (G,Tm,Tm),
+    when the recursion starts from ``(y[1], y[2] - y[1])``, and the responses
+    ``u``, ``v`` (G,Tm) to unit changes of the initial level and trend.  The
+    recursion is linear in the data for fixed weights, so it is run once on
+    the unit impulses and shared by all series."""
+    G = alpha.shape[0]
+    a = alpha[:, None]
+    b = beta[:, None]
+    # columns: one per data point (impulse), then the two unit starts
+    lvl = np.zeros((G, Tm + 2))
+    tr = np.zeros((G, Tm + 2))
+    lvl[:, 0] = 1.0
+    tr[:, 0] = -1.0
+    if Tm > 1:
+        tr[:, 1] = 1.0
+    lvl[:, Tm] = 1.0
+    tr[:, Tm + 1] = 1.0
+    out = np.zeros((G, Tm, Tm + 2))
+    eye = np.eye(Tm, Tm + 2)
+    for t in range(Tm):
+        yhat = lvl + tr
+        e = eye[t][None, :] - yhat
+        out[:, t, :] = e
+        new_l = yhat + a * e
+        tr = b * (new_l - lvl) + (1.0 - b) * tr
+        lvl = new_l
+    return out[:, :, :Tm], out[:, :, Tm], out[:, :, Tm + 1]
+
+
+def _best_start(r, u, v):
+    """SSE and start shifts (dl, db) minimising ``|r + u*dl + v*db|^2``."""
     huu, huv, hvv = (u * u).sum(-1), (u * v).sum(-1), (v * v).sum(-1)
     gu, gv = (u * r).sum(-1), (v * r).sum(-1)
     ridge = 1e-12 * (huu + hvv) + 1e-300
@@ -133,10 +188,52 @@ def _holt_sse(Y, T, alpha, beta):
     dl = np.where(safe, -(a22 * gu - huv * gv) / det_s, -gu / a11)
     db = np.where(safe, -(a11 * gv - huv * gu) / det_s, 0.0)
     e = r + u * dl[..., None] + v * db[..., None]
-    sse = (e * e).sum(-1)
+    return (e * e).sum(-1), dl, db
+
+
+def _holt_sse(Y, T, alpha, beta):
+    """SSE at the best initial (level, trend) for each weight pair."""
+    with np.errstate(all="ignore"):
+        r, u, v = _holt_stacked(Y, T, alpha, beta)
+        sse, dl, db = _best_start(r, u, v)
+    l_base = Y[:, :1]
+    b_base = Y[:, 1:2] - Y[:, :1]
     return sse, l_base + dl, b_base + db
 
 
+def _holt_grid_sse(Y, T, alpha, beta):
+    """SSE at the best initial states for weights shared by all series
+    (alpha, beta of shape (G,)); (B,G).
+
+    Only inner products are needed: those of the shared responses ``u``, ``v``
+    up to each series' end come from cumulative sums, and those with the data
+    residuals from three contractions, so no (B,G,Tm) intermediate besides
+    the residuals themselves is formed."""
+    Tm = Y.shape[1]
+    with np.errstate(all="ignore"):
+        M, u, v = _holt_grid_responses(Tm, alpha, beta)
+        G = M.shape[0]
+        live = (np.arange(Tm)[None, :] < T[:, None]).astype(float)
+        r = (M.reshape(G * Tm, Tm) @ Y.T).reshape(G, Tm, -1).transpose(2, 0, 1)
+        r = r * live[:, None, :]
+        end = np.clip(T - 1, 0, Tm - 1)
+        huu = np.cumsum(u * u, axis=1)[:, end].T
+        huv = np.cumsum(u * v, axis=1)[:, end].T
+        hvv = np.cumsum(v * v, axis=1)[:, end].T
+        rr = np.einsum("bgt,bgt->bg", r, r)
+        gu = np.einsum("bgt,gt->bg", r, u)
+        gv = np.einsum("bgt,gt->bg", r, v)
+        ridge = 1e-12 * (huu + hvv) + 1e-300
+        a11, a22 = huu + ridge, hvv + ridge
+        det = a11 * a22 - huv * huv
+        safe = np.abs(det) > 1e-14 * a11 * a22
+        det_s = np.where(safe, det, 1.0)
+        drop = np.where(
+            safe, (a22 * gu * gu - 2.0 * huv * gu * gv + a11 * gv * gv) / det_s, gu * gu / a11
+        )
+        return np.maximum(rr - drop, 0.0)
+
+
 def _alpha_beta(p):
     a = np.clip(p[..., 0], 0.0, 1.0)
     k = np.clip(p[..., 1], 0.0, 1.0)
@@ -153,9 +250,7 @@ def fit_holt(Y: np.ndarray, T: np.ndarray, horizon: int, grid: int = 41):
     best_s = np.full(B, np.inf)
     for start in range(0, len(pts), 256):
         chunk = pts[start : start + 256]
-        a = np.broadcast_to(chunk[:, 0], (B, len(chunk)))
-        k = np.broadcast_to(chunk[:, 1], (B, len(chunk)))
-        s, _, _ = _holt_sse(Y, T, a, a * k)
+        s = _holt_grid_sse(Y, T, chunk[:, 0], chunk[:, 0] * chunk[:, 1])
         s = np.where(np.isfinite(s), s, np.inf)
         j = np.argmin(s, axis=1)
         better = s[np.arange(B), j] < best_s
@@ -243,8 +338,9 @@ def _sse(res):
     return np.where(np.isfinite(s), s, np.inf)
 
 
-def _lm(Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10):
-    """Batched Levenberg-Marquardt on rows of P; weights stay within [0, 1].
+def _lm(Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10, bounded=3):
+    """Batched Levenberg-Marquardt on rows of P; the first ``bounded``
+    parameters (the weights) stay within [0, 1].
 
     A series leaves the working set once its damping is very large or its SSE
     has not improved by more than ``rtol`` (relative) for ``patience``
@@ -273,12 +369,20 @@ def _lm(Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10):
         g = np.einsum("bpt,bt->bp", J, np.where(np.isfinite(r0), r0, 0.0))
         diag = np.einsum("bpp->bp", JJ)
         A = JJ + (lam[act][:, None] * np.maximum(diag, 1e-12))[:, :, None] * eye[None]
+        # Weights on a bound whose descent direction leaves the box stay put
+        # for this step (projected step on the free parameters).
+        held = np.zeros((n, nP), dtype=bool)
+        held[:, :bounded] = ((Pa[:, :bounded] <= 0.0) & (g[:, :bounded] > 0.0)) | (
+            (Pa[:, :bounded] >= 1.0) & (g[:, :bounded] < 0.0)
+        )
+        A = np.where(held[:, :, None] | held[:, None, :], 0.0, A) + held[:, :, None] * eye[None]
+        g = np.where(held, 0.0, g)
         try:
             step = -np.linalg.solve(A, g[..., None])[..., 0]
         except np.linalg.LinAlgError:
             step = -np.einsum("bpq,bq->bp", np.linalg.pinv(A), g)
         trial = Pa + np.where(np.isfinite(step), step, 0.0)
-        trial[:, :3] = np.clip(trial[:, :3], 0.0, 1.0)
+        trial[:, :bounded] = np.clip(trial[:, :bounded], 0.0, 1.0)
         rt = resid(Ya, Ta, trial)
         st = _sse(rt)
         better = st < cur[act]

@@ -57,6 +57,23 @@ def test_holt_winters_never_worse_than_its_start():
     assert np.all(sse <= base)
 
 
+def test_holt_winters_reaches_a_multi_start_optimum_with_weights_on_bounds():
+    # No trend and a fixed season put the best trend and season weights at 0.
+    rng = np.random.default_rng(11)
+    t = np.arange(1, 49)
+    y = 800 * SEASON[(t - 1) % 12] / 100 * rng.uniform(0.95, 1.05, size=(3, 48))
+    T = np.full(3, 48)
+    _, sse, _ = smoothing_fit.fit_holt_winters(y, T, 12)
+    start = smoothing_fit._hw_start(y, T)[:, :-1]
+    best = np.full(3, np.inf)
+    for _ in range(30):
+        P0 = start * rng.uniform(0.97, 1.03, size=start.shape)
+        P0[:, :3] = rng.uniform(0, 1, size=(3, 3))
+        _, s = smoothing_fit._lm(y, T, P0, resid=smoothing_fit._hw_resid)
+        best = np.minimum(best, s)
+    assert np.all(sse <= best * 1.01)
+
+
 def test_sarima_reproduces_a_deterministic_seasonal_trend():
     t = np.arange(1, 61)
     y = 1000 + 10 * t + SEASON[(t - 1) % 12]
