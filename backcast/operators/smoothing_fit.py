@@ -132,16 +132,19 @@ def _holt_stacked(Y, T, alpha, beta):
     tr[..., 0] = Y[:, 1:2] - Y[:, :1]
     lvl[..., 1] = 1.0
     tr[..., 2] = 1.0
-    res = np.zeros((B, G, 3, Tm))
+    # step-major so each step writes one contiguous block
+    res = np.zeros((Tm, B, G, 3))
     with_y = np.array([1.0, 0.0, 0.0])
     for t in range(Tm):
         yhat = lvl + tr
-        e = Y[:, t, None, None] * with_y - yhat
-        res[..., t] = e
+        e = res[t]
+        np.multiply(Y[:, t, None, None], with_y, out=e)
+        e -= yhat
         new_l = yhat + a * e
         tr = b * (new_l - lvl) + (1.0 - b) * tr
         lvl = new_l
     live = (np.arange(Tm)[None, :] < T[:, None])[:, None, :]
+    res = res.transpose(1, 2, 3, 0)
     return res[:, :, 0] * live, res[:, :, 1] * live, res[:, :, 2] * live
 
 
@@ -271,6 +274,8 @@ def fit_holt(Y: np.ndarray, T: np.ndarray, horizon: int, grid: int = 41):
         best_s = np.where(better, sj, best_s)
         best_p[better] = cand[np.arange(B), j][better]
         h = np.where(better, h, h / 2.0)
+        if h.max() < 1e-10:
+            break
     a, b = _alpha_beta(best_p[:, None, :])
     s, l0, b0 = _holt_sse(Y, T, a, b)
     _, lvl, tr = _holt_run(Y, T, a, b, l0, b0)
@@ -429,7 +434,9 @@ def fit_holt_winters(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = SEASON
     best_P, best_s = None, np.full(B, np.inf)
     for rank in range(2):
         P0 = cands[np.arange(B), order[:, rank], : 4 + m]
-        P, sse = _lm(Y, T, P0, resid=_hw_resid)
+        # With projected steps 100 iterations leave no series measurably
+        # above its 200-iteration SSE.
+        P, sse = _lm(Y, T, P0, iters=100, resid=_hw_resid)
         if best_P is None:
             best_P, best_s = P, sse
         else:
