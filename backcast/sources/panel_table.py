@@ -9,7 +9,8 @@ replaces them with a dynamic partition overwrite.
 Each upsert carries a token (a stream's batch id).  The merged buckets are
 first written to a staging folder for that token and marked complete; the
 swap into the table is replayed from that staging copy after a failure, and a
-done-marker makes a replay of a finished token a no-op.  Because the winner
+done-marker makes a replay of a finished token a no-op.  The first load of an
+empty table needs no staging copy and is written straight in.  Because the winner
 rule is a maximum, merging the same rows twice gives the same table.
 """
 
@@ -70,6 +71,20 @@ def upsert(
     done_mark = os.path.join(path, "_markers", f"done-{token}")
     if _exists(spark, done_mark):
         return
+    if not _exists(spark, data) and not _exists(spark, staged_mark):
+        # First load: nothing is read from the table, so the rows go straight
+        # in.  The write commits as one job; a replay after a stop before the
+        # done-marker merges the same rows again, which changes nothing.
+        (
+            pick_latest(rows.select(*PANEL_COLUMNS))
+            .withColumn("bucket", bucket_of(KEY, buckets))
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(data)
+        )
+        _mark(spark, done_mark, token)
+        return
     if not _exists(spark, staged_mark):
         incoming = pick_latest(rows.select(*PANEL_COLUMNS)).withColumn(
             "bucket", bucket_of(KEY, buckets)
