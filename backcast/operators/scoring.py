@@ -29,42 +29,56 @@ def _clean_array(arr: Column) -> Column:
     )
 
 
-def _mean_over(pairs: Column, fn) -> Column:
-    total = F.aggregate(F.transform(pairs, fn), F.lit(0.0), lambda acc, x: acc + x)
-    return total / F.size(pairs).cast("double")
-
-
 def metric_struct(actuals: Column, forecasts: Column, scale: Column) -> Column:
     """``struct(MAPE, sMAPE, MAE, RMSE, MASE)`` of one forecast array.
 
     Every metric is NULL when the forecast is absent or any pair is missing.
     MAPE clips the signed actual at ``EPS``; sMAPE is on a 0..200 scale.
+
+    One left fold over the (actual, forecast) pairs in step order carries all
+    four error sums and a count of missing pairs, so the array is walked once
+    (array lambdas are interpreted, not compiled, so passes are what cost).
     """
     pairs = F.arrays_zip(actuals.alias("y"), forecasts.alias("f"))
-    complete = (
-        forecasts.isNotNull()
-        & (F.size(forecasts) == F.size(actuals))
-        & F.forall(pairs, lambda p: p["y"].isNotNull() & p["f"].isNotNull())
-    )
-    mape = F.lit(100.0) * _mean_over(
-        pairs, lambda p: F.abs((p["y"] - p["f"]) / F.greatest(p["y"], F.lit(EPS)))
-    )
-    smape = F.lit(100.0) * _mean_over(
-        pairs,
-        lambda p: F.lit(2.0)
-        * F.abs(p["f"] - p["y"])
-        / F.greatest(F.abs(p["y"]) + F.abs(p["f"]), F.lit(EPS)),
-    )
-    mae = _mean_over(pairs, lambda p: F.abs(p["y"] - p["f"]))
-    rmse = F.sqrt(_mean_over(pairs, lambda p: (p["y"] - p["f"]) * (p["y"] - p["f"])))
-    return F.struct(
-        F.when(complete, mape).alias("MAPE"),
-        F.when(complete, smape).alias("sMAPE"),
-        F.when(complete, mae).alias("MAE"),
-        F.when(complete, rmse).alias("RMSE"),
-        F.when(complete, mae / scale).alias("MASE"),
+    zero = F.lit(0.0)
+    start = F.struct(
+        zero.alias("ape"), zero.alias("sape"), zero.alias("ae"), zero.alias("se"),
+        F.lit(0).alias("missing"),
     )
 
+    def step(acc, p):
+        y, f = p["y"], p["f"]
+        gone = y.isNull() | f.isNull()
+        err = y - f
+        return F.struct(
+            (acc["ape"] + F.abs(err / F.greatest(y, F.lit(EPS)))).alias("ape"),
+            (
+                acc["sape"]
+                + F.lit(2.0) * F.abs(f - y) / F.greatest(F.abs(y) + F.abs(f), F.lit(EPS))
+            ).alias("sape"),
+            (acc["ae"] + F.abs(err)).alias("ae"),
+            (acc["se"] + err * err).alias("se"),
+            (acc["missing"] + F.when(gone, 1).otherwise(0)).alias("missing"),
+        )
+
+    def finish(acc):
+        n = F.size(pairs).cast("double")
+        complete = (
+            forecasts.isNotNull()
+            & (F.size(forecasts) == F.size(actuals))
+            & (acc["missing"] == 0)
+        )
+        mae = acc["ae"] / n
+        return F.struct(
+            F.when(complete, F.lit(100.0) * (acc["ape"] / n)).alias("MAPE"),
+            F.when(complete, F.lit(100.0) * (acc["sape"] / n)).alias("sMAPE"),
+            F.when(complete, mae).alias("MAE"),
+            F.when(complete, F.sqrt(acc["se"] / n)).alias("RMSE"),
+            F.when(complete, mae / scale).alias("MASE"),
+        )
+
+    return F.aggregate(pairs, start, step, finish)
+
 
 def model_entries(models: Mapping[str, Column]) -> Column:
     """Array of ``struct(Model, model_order, forecasts)`` in model order."""
