@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backcast.config import METRICS, MODEL_ORDER, PERCENT_METRICS, check_metric
+from backcast.operators.quantiles import exact_quantiles
 
 KEY = "merchant_id"
 
@@ -154,20 +155,19 @@ def quartile_stats(values: DataFrame, keys: list[str], x: str = "x") -> DataFram
     ``median``, ``q3`` and box-plot whiskers (furthest values within 1.5 IQR
     of the box, never inside it) and ``n_outliers``, the values beyond them.
 
-    Quartiles use Spark's exact ``percentile``; whiskers are a second partial
-    aggregate after joining the per-group fences back to the values.
+    Quartiles are exact (:func:`exact_quantiles`, no group gathered in one
+    task); ``n`` and the mean are partial aggregates; whiskers are a second
+    partial aggregate after joining the per-group fences back to the values.
     """
-    q = values.groupBy(*keys).agg(
+    counts = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("mean_value"),
-        F.percentile(F.col(x), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"),
-    ).select(
-        *keys,
-        "n",
-        "mean_value",
-        F.col("qs")[0].alias("q1"),
-        F.col("qs")[1].alias("median"),
-        F.col("qs")[2].alias("q3"),
+    )
+    quartiles = exact_quantiles(
+        values, keys, x, (0.25, 0.5, 0.75), names=("q1", "median", "q3")
+    )
+    q = counts.join(quartiles, keys, "inner").select(
+        *keys, "n", "mean_value", "q1", "median", "q3"
     )
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(
@@ -202,7 +202,7 @@ def quartile_stats(values: DataFrame, keys: list[str], x: str = "x") -> DataFram
 def error_distribution(leaderboard: DataFrame, metric: str = "MAPE") -> DataFrame:
     """Box statistics of ``metric`` across merchants, per model."""
     check_metric(metric)
-    values = leaderboard.where(_usable(metric)).select("Model", F.col(metric).alias("x"))
+    values = leaderboard.where(_usable(metric)).select("Model", KEY, F.col(metric).alias("x"))
     return quartile_stats(values, ["Model"]).select(
         "Model", "n", "mean_value", "q1", "median", "q3", "whisker_low", "whisker_high"
     )
