@@ -18,6 +18,11 @@ LEADERBOARD_COLUMNS = [KEY, "Model", "model_order", *METRICS]
 # Reference SQL of the baseline jobs (see backcast.sql).
 BASELINE_BACKTEST_SQL = load_sql(__file__, "baseline_backtest")
 MASE_SCALE_SQL = load_sql(__file__, "mase_scale")
+_CLEAN_SERIES_PRELUDE = load_sql(__file__, "clean_series_prelude")
+FORECAST_SQL = {
+    name: _CLEAN_SERIES_PRELUDE + load_sql(__file__, name)
+    for name in ("forecast_naive", "forecast_seasonal_naive", "forecast_sma", "forecast_wma")
+}
 METRIC_SQL = {
     m: f'SELECT merchant_id, "Model" AS model, "{m}" FROM ({BASELINE_BACKTEST_SQL})'
     for m in METRICS

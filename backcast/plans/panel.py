@@ -24,6 +24,25 @@ DEFAULT_MERCHANT = "M00012345"
 DISTINCT_SERIES_SQL = load_sql(__file__, "distinct_series")
 PANEL_QUALITY_REPORT_SQL = load_sql(__file__, "panel_quality_report")
 MERGE_PANEL_REVISIONS_SQL = load_sql(__file__, "merge_panel_revisions")
+CLEAN_SERIES_PRELUDE = load_sql(__file__, "clean_series_prelude")
+DENSE_LAGS_PRELUDE = load_sql(__file__, "dense_lags_prelude")
+NORMALIZE_PANEL_SQL = load_sql(__file__, "normalize_panel")
+MONTH_DUMMIES_SQL = load_sql(__file__, "month_dummies")
+MIN_HISTORY_GATE_SQL = load_sql(__file__, "min_history_gate")
+DENSIFY_CALENDAR_SQL = load_sql(__file__, "densify_calendar")
+HOLDOUT_SPLIT_SQL = CLEAN_SERIES_PRELUDE + load_sql(__file__, "holdout_split")
+ROLLING_MEAN_SQL = CLEAN_SERIES_PRELUDE + load_sql(__file__, "rolling_mean")
+LAG_FEATURES_SQL = DENSE_LAGS_PRELUDE + (
+    "SELECT merchant_id, date, revenue, rev_lag1, rev_lag12 FROM lagged"
+)
+# Back-fill: a NULL takes the nearest later non-NULL value of the merchant, else 0.
+BACKFILL_FEATURES_SQL = DENSE_LAGS_PRELUDE + """
+SELECT merchant_id, date,
+""" + ",\n".join(
+    f"""       coalesce({c}, first_value({c} IGNORE NULLS) OVER (PARTITION BY merchant_id
+         ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0) AS {c}"""
+    for c in ("marketing_spend", "promo_month", "macro_index", "rev_lag1", "rev_lag12")
+) + "\nFROM lagged"
 
 
 def scan_rows(panel: DataFrame) -> DataFrame:

@@ -31,6 +31,20 @@ CASES = [
     ("leaderboard_report", saved.leaderboard_report, saved.LEADERBOARD_REPORT_SQL, ["run_id", "Model"]),
     ("supplier_month_panel", supplier.supplier_month_panel, supplier.SUPPLIER_MONTH_PANEL_SQL, ["merchant_id", "date"]),
     ("backtest_revised_panel", outputs.backtest_revised_panel, outputs.BACKTEST_REVISED_PANEL_SQL, ["merchant_id", "Model"]),
+    ("forecast_naive", backtest.forecast_naive, backtest.FORECAST_SQL["forecast_naive"], ["merchant_id", "step"]),
+    ("forecast_seasonal_naive", backtest.forecast_seasonal_naive, backtest.FORECAST_SQL["forecast_seasonal_naive"], ["merchant_id", "step"]),
+    ("forecast_sma", backtest.forecast_sma, backtest.FORECAST_SQL["forecast_sma"], ["merchant_id", "step"]),
+    ("forecast_wma", backtest.forecast_wma, backtest.FORECAST_SQL["forecast_wma"], ["merchant_id", "step"]),
+    ("holdout_split", panel.holdout_split, panel.HOLDOUT_SPLIT_SQL, ["merchant_id", "date"]),
+    ("rolling_mean", panel.rolling_mean, panel.ROLLING_MEAN_SQL, ["merchant_id", "date"]),
+    ("lag_features", panel.lag_features, panel.LAG_FEATURES_SQL, ["merchant_id", "date"]),
+    ("backfill_features", panel.backfill_features, panel.BACKFILL_FEATURES_SQL, ["merchant_id", "date"]),
+    # outputs without a key (repeats kept) are compared sorted on every column
+    ("densify_calendar", panel.densify_calendar, panel.DENSIFY_CALENDAR_SQL, ["merchant_id", "date", "revenue", "is_added"]),
+    ("min_history_gate", panel.min_history_gate, panel.MIN_HISTORY_GATE_SQL, ["merchant_id", "date", "revenue", "n_months"]),
+    ("month_dummies", panel.month_dummies, panel.MONTH_DUMMIES_SQL, ["merchant_id", "date"]),
+    ("normalize_panel", panel.normalize_panel, panel.NORMALIZE_PANEL_SQL,
+     ["merchant_id", "date", "revenue", "marketing_spend", "promo_month", "macro_index"]),
 ]
 
 
