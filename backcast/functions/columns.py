@@ -31,3 +31,16 @@ def finite(col: str | Column) -> Column:
     """True when a double is neither NULL, NaN nor infinite."""
     c = F.col(col) if isinstance(col, str) else col
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def tie_key(col: str | Column) -> Column:
+    """A double rounded to 12 significant digits, for ordering candidates.
+
+    Forecasts that are equal in exact arithmetic (for example the naive and
+    moving-average forecasts of a flat tail) can score a few units in the last
+    place apart.  Ordering on this key makes such values tie, so the declared
+    tie-breaker (the model order) decides instead of rounding noise.  NULL
+    stays NULL; NaN stays NaN.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), F.format_string("%.11e", c).try_cast("double"))

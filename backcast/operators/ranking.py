@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backcast.config import METRICS, MODEL_ORDER, PERCENT_METRICS, check_metric
+from backcast.functions.columns import tie_key
 from backcast.operators.quantiles import exact_quantiles
 
 KEY = "merchant_id"
@@ -24,14 +25,15 @@ def _usable(col: str):
 def best_model(leaderboard: DataFrame, metric: str = "MAPE") -> DataFrame:
     """The model with the lowest ``metric`` for each merchant.
 
-    NULL and NaN never win; ties go to the lower ``model_order``, never to
-    the label.  ``min`` over a struct is a partial aggregate, so a merchant's
-    candidates are reduced map-side.
+    NULL and NaN never win; ties (equal to 12 significant digits, see
+    :func:`tie_key`) go to the lower ``model_order``, never to the label.
+    ``min`` over a struct is a partial aggregate, so a merchant's candidates
+    are reduced map-side.
     """
     check_metric(metric)
     pick = F.min(
         F.struct(
-            F.col(metric).alias("_v"),
+            tie_key(metric).alias("_v"),
             F.col("model_order").alias("_o"),
             F.col("Model"),
             *[F.col(m) for m in METRICS],
@@ -48,10 +50,10 @@ def best_model(leaderboard: DataFrame, metric: str = "MAPE") -> DataFrame:
 
 def model_ranks(leaderboard: DataFrame, metric: str = "MAPE") -> DataFrame:
     """Rank 1..k of every model within its merchant by ``metric``; NULL and NaN
-    rank last, ties by ``model_order``."""
+    rank last, ties (see :func:`tie_key`) by ``model_order``."""
     check_metric(metric)
     v = F.when(_usable(metric), F.col(metric))
-    w = Window.partitionBy(KEY).orderBy(v.asc_nulls_last(), F.col("model_order"))
+    w = Window.partitionBy(KEY).orderBy(tie_key(v).asc_nulls_last(), F.col("model_order"))
     return leaderboard.select(
         KEY,
         "Model",
@@ -76,7 +78,7 @@ def best_model_all_metrics(leaderboard: DataFrame) -> DataFrame:
         ),
     ).where(_usable("value"))
     won = long.groupBy(KEY, "Best_By").agg(
-        F.min(F.struct("value", "model_order", "Model")).alias("w")
+        F.min(F.struct(tie_key("value").alias("k"), "model_order", "Model", "value")).alias("w")
     )
     return won.select(KEY, "Best_By", F.col("w.Model").alias("Model"), F.col("w.value").alias("value"))
 

@@ -27,10 +27,34 @@ METRIC_SQL = {
     m: f'SELECT merchant_id, "Model" AS model, "{m}" FROM ({BASELINE_BACKTEST_SQL})'
     for m in METRICS
 }
+ALIGN_ACTUALS_SQL = _CLEAN_SERIES_PRELUDE + load_sql(__file__, "align_actuals")
+
+
+def _over_baseline(name: str) -> str:
+    """Reference SQL ``name`` with the baseline leaderboard as a leading CTE
+    named ``baseline_leaderboard``."""
+    lines = load_sql(__file__, name).splitlines()
+    i = 0
+    while i < len(lines) and lines[i].startswith("--"):
+        i += 1
+    comment, body = "\n".join(lines[:i]), "\n".join(lines[i:]).strip()
+    cte = f"baseline_leaderboard AS (\n{BASELINE_BACKTEST_SQL}\n)"
+    if body[:4].upper() == "WITH":
+        return f"{comment}\nWITH {cte},\n{body[4:].lstrip()}"
+    return f"{comment}\nWITH {cte}\n{body}"
+
+
+REPORT_SQL = {
+    name: _over_baseline(name)
+    for name in (
+        "model_summary", "model_ranks", "best_model_all_metrics", "model_win_counts",
+        "baseline_improvement", "error_distribution", "leaderboard_by_segment",
+    )
+}
 BEST_MODEL_SQL = f"""
 SELECT "Model", merchant_id, 'MAPE' AS "Best_By", "MAPE", "sMAPE", "MAE", "RMSE", "MASE"
 FROM (
-  SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY "MAPE", model_order) AS rn
+  SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY CAST(printf('%.11e', "MAPE") AS DOUBLE), model_order) AS rn
   FROM ({BASELINE_BACKTEST_SQL}) WHERE "MAPE" IS NOT NULL AND NOT isnan("MAPE")
 ) WHERE rn = 1
 """

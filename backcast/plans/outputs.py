@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backcast.config import BASELINE_MODELS, HORIZON, METRICS, MODEL_ORDER
+from backcast.functions.columns import tie_key
 from backcast.operators import ranking
 from backcast.operators.revisions import latest_versions
 from backcast.operators.scoring import _clean_array
@@ -103,7 +104,9 @@ def _best_label(models: dict) -> F.Column:
     cands = F.array(
         *[
             F.struct(
-                metric_struct(F.col("actuals"), _clean_array(arr), F.col("scale"))["MAPE"].alias("v"),
+                tie_key(
+                    metric_struct(F.col("actuals"), _clean_array(arr), F.col("scale"))["MAPE"]
+                ).alias("v"),
                 F.lit(MODEL_ORDER[m]).alias("o"),
                 F.lit(m).alias("Model"),
             )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backcast.config import HORIZON, METRICS, MODEL_ORDER, PORTFOLIO_MODELS, SEASON, SERIES_MODELS
+from backcast.functions.columns import tie_key
 from backcast.operators import ranking
 from backcast.operators.fitted import FITTED, fit_models, forecast_column, model_columns
 from backcast.operators.prepare import filter_series, prepare_panel, series_status
@@ -197,7 +198,7 @@ def run_series(
     mm = _model_map(models)
     lb = score_models(fitted, mm)
     v = F.when(F.col(metric).isNotNull() & ~F.isnan(metric), F.col(metric))
-    w = Window.partitionBy(KEY).orderBy(v.asc_nulls_last(), "model_order")
+    w = Window.partitionBy(KEY).orderBy(tie_key(v).asc_nulls_last(), "model_order")
     metrics = lb.select(
         "Model",
         "model_order",

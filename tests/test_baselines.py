@@ -59,6 +59,20 @@ def test_constant_series_ties_go_to_model_order(spark):
     assert best_model(board).first().Model == "Naive"
 
 
+def test_ties_up_to_rounding_noise_go_to_model_order(spark):
+    from backcast.operators.ranking import best_model, best_model_all_metrics, model_ranks
+
+    # A flat training tail: Naive, SMA(3) and WMA(1,2,3) forecast the same
+    # value, but the two averages of 987.3 come out one unit in the last place
+    # lower, which would hand them the win on a holdout below it.
+    values = [1000.0 + 10 * (i % 5) for i in range(21)] + [987.3] * 3 + [900.0] * 12
+    board = baseline_leaderboard(make_panel(spark, panel_rows("TAIL", values)))
+    assert best_model(board).first().Model == "Naive"
+    assert {r.Model for r in best_model_all_metrics(board).collect()} == {"Naive"}
+    ranks = {r.Model: r.rank for r in model_ranks(board).collect()}
+    assert ranks["Naive"] < ranks["SMA(3)"] < ranks["WMA(1,2,3)"]
+
+
 def test_result_does_not_depend_on_row_order_or_dates(spark):
     clean = make_panel(spark, panel_rows("A", RAMP))
     # month-end dates and shuffled rows give the same scores

@@ -43,6 +43,14 @@ CASES = [
     ("densify_calendar", panel.densify_calendar, panel.DENSIFY_CALENDAR_SQL, ["merchant_id", "date", "revenue", "is_added"]),
     ("min_history_gate", panel.min_history_gate, panel.MIN_HISTORY_GATE_SQL, ["merchant_id", "date", "revenue", "n_months"]),
     ("month_dummies", panel.month_dummies, panel.MONTH_DUMMIES_SQL, ["merchant_id", "date"]),
+    ("align_actuals", backtest.align_actuals, backtest.ALIGN_ACTUALS_SQL, ["merchant_id", "model", "step"]),
+    ("model_summary", backtest.model_summary, backtest.REPORT_SQL["model_summary"], ["Model"]),
+    ("model_ranks", backtest.model_ranks, backtest.REPORT_SQL["model_ranks"], ["merchant_id", "Model"]),
+    ("best_model_all_metrics", backtest.best_model_all_metrics, backtest.REPORT_SQL["best_model_all_metrics"], ["merchant_id", "Best_By"]),
+    ("model_win_counts", backtest.model_win_counts, backtest.REPORT_SQL["model_win_counts"], ["Model"]),
+    ("baseline_improvement", backtest.baseline_improvement, backtest.REPORT_SQL["baseline_improvement"], ["Model"]),
+    ("error_distribution", backtest.error_distribution, backtest.REPORT_SQL["error_distribution"], ["Model"]),
+    ("leaderboard_by_segment", backtest.leaderboard_by_segment, backtest.REPORT_SQL["leaderboard_by_segment"], ["vertical", "Model"]),
     ("normalize_panel", panel.normalize_panel, panel.NORMALIZE_PANEL_SQL,
      ["merchant_id", "date", "revenue", "marketing_spend", "promo_month", "macro_index"]),
 ]
