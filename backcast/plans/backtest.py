@@ -51,6 +51,12 @@ REPORT_SQL = {
         "baseline_improvement", "error_distribution", "leaderboard_by_segment",
     )
 }
+# Saved leaderboard rows without the model order (one folder per merchant).
+SERIES_METRICS_SQL = f"""
+SELECT merchant_id, "Model", "MAPE", "sMAPE", "MAE", "RMSE", "MASE"
+FROM ({BASELINE_BACKTEST_SQL}
+)
+"""
 BEST_MODEL_SQL = f"""
 SELECT "Model", merchant_id, 'MAPE' AS "Best_By", "MAPE", "sMAPE", "MAE", "RMSE", "MASE"
 FROM (

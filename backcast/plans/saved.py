@@ -20,6 +20,9 @@ KEY = "merchant_id"
 LATEST_SAVED_SCORES_SQL = load_sql(__file__, "latest_saved_scores")
 VALIDATE_HORIZON_SQL = load_sql(__file__, "validate_horizon")
 LEADERBOARD_REPORT_SQL = load_sql(__file__, "leaderboard_report")
+SCAN_LEADERBOARD_SQL = load_sql(__file__, "scan_leaderboard")
+ERROR_OUTLIERS_SQL = load_sql(__file__, "error_outliers")
+VALIDATE_SAVED_SCORES_SQL = load_sql(__file__, "validate_saved_scores")
 
 
 def scan_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,14 @@ CASES = [
     ("baseline_improvement", backtest.baseline_improvement, backtest.REPORT_SQL["baseline_improvement"], ["Model"]),
     ("error_distribution", backtest.error_distribution, backtest.REPORT_SQL["error_distribution"], ["Model"]),
     ("leaderboard_by_segment", backtest.leaderboard_by_segment, backtest.REPORT_SQL["leaderboard_by_segment"], ["vertical", "Model"]),
+    ("scan_leaderboard", saved.scan_leaderboard, saved.SCAN_LEADERBOARD_SQL,
+     ["run_id", "scored_at", "merchant_id", "Model", "MAPE", "sMAPE", "MAE", "RMSE", "MASE"]),
+    ("error_outliers", saved.error_outliers, saved.ERROR_OUTLIERS_SQL, ["run_id", "Model", "merchant_id"]),
+    ("validate_saved_scores", saved.validate_saved_scores, saved.VALIDATE_SAVED_SCORES_SQL,
+     ["run_id", "scored_at", "merchant_id", "Model", "issue"]),
+    ("design_matrix", panel.design_matrix, panel.DESIGN_MATRIX_SQL, ["merchant_id", "date"]),
+    ("sink_best_models", outputs.sink_best_models, backtest.BEST_MODEL_SQL, ["merchant_id"]),
+    ("sink_series_metrics", outputs.sink_series_metrics, backtest.SERIES_METRICS_SQL, ["merchant_id", "Model"]),
     ("normalize_panel", panel.normalize_panel, panel.NORMALIZE_PANEL_SQL,
      ["merchant_id", "date", "revenue", "marketing_spend", "promo_month", "macro_index"]),
 ]
