@@ -13,9 +13,16 @@ from backcast.operators.scoring import long_forecasts, score_models
 from backcast.operators.series import with_holdout
 from backcast.plans.backtest import LEADERBOARD_COLUMNS
 from backcast.plans.common import baseline_models, holdout_series, load_panel
+from backcast.sql import load_sql
 
 KEY = "merchant_id"
 
+# Reference SQL of the grid fit (see backcast.sql).
+# The fold is a recursive CTE, so the shared prelude opens WITH RECURSIVE.
+SMOOTHING_GRID_FIT_SQL = load_sql(__file__, "clean_series_prelude").replace(
+    "WITH prep AS", "WITH RECURSIVE prep AS", 1
+) + load_sql(__file__, "smoothing_grid_fit")
+
 
 def design_series(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Series rows of every clean merchant with revenue ``ys`` and the

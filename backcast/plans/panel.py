@@ -28,6 +28,8 @@ CLEAN_SERIES_PRELUDE = load_sql(__file__, "clean_series_prelude")
 DENSE_LAGS_PRELUDE = load_sql(__file__, "dense_lags_prelude")
 NORMALIZE_PANEL_SQL = load_sql(__file__, "normalize_panel")
 DESIGN_MATRIX_SQL = DENSE_LAGS_PRELUDE + load_sql(__file__, "design_matrix")
+SCAN_PANEL_SQL = load_sql(__file__, "scan_panel")
+FILTER_SERIES_SQL = load_sql(__file__, "filter_series")
 MONTH_DUMMIES_SQL = load_sql(__file__, "month_dummies")
 MIN_HISTORY_GATE_SQL = load_sql(__file__, "min_history_gate")
 DENSIFY_CALENDAR_SQL = load_sql(__file__, "densify_calendar")

@@ -23,6 +23,23 @@ LEADERBOARD_REPORT_SQL = load_sql(__file__, "leaderboard_report")
 SCAN_LEADERBOARD_SQL = load_sql(__file__, "scan_leaderboard")
 ERROR_OUTLIERS_SQL = load_sql(__file__, "error_outliers")
 VALIDATE_SAVED_SCORES_SQL = load_sql(__file__, "validate_saved_scores")
+_SHEET_SCORES_SQL = load_sql(__file__, "score_wide")
+SCORE_WIDE_SQL = f"""
+SELECT merchant_id, "Model", "MAPE", "sMAPE", "MAE", "RMSE", "MASE"
+FROM ({_SHEET_SCORES_SQL}
+)
+"""
+# Best sheet column by MAPE; values equal to 12 significant digits tie and go
+# to the column that comes first in the sheet.
+FORECAST_SHEET_BEST_MODEL_SQL = f"""
+SELECT "Model", merchant_id, 'MAPE' AS "Best_By", "MAPE", "sMAPE", "MAE", "RMSE", "MASE"
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY merchant_id ORDER BY CAST(printf('%.11e', "MAPE") AS DOUBLE), sheet_order) AS rn
+  FROM ({_SHEET_SCORES_SQL}
+  ) WHERE "MAPE" IS NOT NULL AND NOT isnan("MAPE")
+) WHERE rn = 1
+"""
 
 
 def scan_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from backcast.plans import backtest, outputs, panel, saved, supplier
+from backcast.plans import backtest, models, outputs, panel, saved, supplier
 from conftest import data_dir
 
 TABLES = [
@@ -59,6 +59,13 @@ CASES = [
     ("design_matrix", panel.design_matrix, panel.DESIGN_MATRIX_SQL, ["merchant_id", "date"]),
     ("sink_best_models", outputs.sink_best_models, backtest.BEST_MODEL_SQL, ["merchant_id"]),
     ("sink_series_metrics", outputs.sink_series_metrics, backtest.SERIES_METRICS_SQL, ["merchant_id", "Model"]),
+    ("scan_panel", panel.scan_panel, panel.SCAN_PANEL_SQL,
+     ["merchant_id", "date", "loaded_at", "revenue", "region", "vertical", "orders",
+      "marketing_spend", "promo_month", "macro_index"]),
+    ("filter_series", panel.filter_series, panel.FILTER_SERIES_SQL, ["date", "loaded_at", "revenue"]),
+    ("smoothing_grid_fit", models.smoothing_grid_fit, models.SMOOTHING_GRID_FIT_SQL, ["merchant_id"]),
+    ("score_wide", saved.score_wide, saved.SCORE_WIDE_SQL, ["merchant_id", "Model"]),
+    ("forecast_sheet_best_model", saved.forecast_sheet_best_model, saved.FORECAST_SHEET_BEST_MODEL_SQL, ["merchant_id"]),
     ("normalize_panel", panel.normalize_panel, panel.NORMALIZE_PANEL_SQL,
      ["merchant_id", "date", "revenue", "marketing_spend", "promo_month", "macro_index"]),
 ]
