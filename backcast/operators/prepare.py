@@ -216,19 +216,24 @@ def series_status(
         F.add_months("prev", 1),
     )
     null_month = F.when(F.col("n_revenue") < F.col("n_rows"), F.col("date"))
-    dup_month = F.when(F.col("n_rows") > 1, F.col("date"))
     nonpos_month = F.when(
         (F.col("t") <= n_train) & (F.col("revenue") <= 0), F.col("date")
     )
     per = c.groupBy(KEY).agg(
         F.sum("n_rows").alias("n_rows"),
         F.first("n_months").alias("n_months"),
-        F.min(dup_month).alias("dup_month"),
-        F.max("n_rows").alias("dup_rows"),
+        # earliest repeated month with its own row count
+        F.min(
+            F.when(
+                F.col("n_rows") > 1,
+                F.struct(F.col("date").alias("d"), F.col("n_rows").alias("c")),
+            )
+        ).alias("dup"),
         F.min(gap_start).alias("gap_month"),
         F.min(null_month).alias("null_month"),
         F.min(nonpos_month).alias("nonpos_month"),
     )
+    per = per.withColumn("dup_month", F.col("dup.d")).withColumn("dup_rows", F.col("dup.c"))
     n_train = F.col("n_months") - F.lit(horizon)
     need_train = 2 * season
     missing = F.least("gap_month", "null_month")

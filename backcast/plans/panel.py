@@ -29,6 +29,7 @@ DENSE_LAGS_PRELUDE = load_sql(__file__, "dense_lags_prelude")
 NORMALIZE_PANEL_SQL = load_sql(__file__, "normalize_panel")
 DESIGN_MATRIX_SQL = DENSE_LAGS_PRELUDE + load_sql(__file__, "design_matrix")
 SCAN_PANEL_SQL = load_sql(__file__, "scan_panel")
+SERIES_STATUS_SQL = load_sql(__file__, "series_status")
 FILTER_SERIES_SQL = load_sql(__file__, "filter_series")
 MONTH_DUMMIES_SQL = load_sql(__file__, "month_dummies")
 MIN_HISTORY_GATE_SQL = load_sql(__file__, "min_history_gate")

@@ -66,6 +66,7 @@ CASES = [
     ("smoothing_grid_fit", models.smoothing_grid_fit, models.SMOOTHING_GRID_FIT_SQL, ["merchant_id"]),
     ("score_wide", saved.score_wide, saved.SCORE_WIDE_SQL, ["merchant_id", "Model"]),
     ("forecast_sheet_best_model", saved.forecast_sheet_best_model, saved.FORECAST_SHEET_BEST_MODEL_SQL, ["merchant_id"]),
+    ("series_status", panel.series_status, panel.SERIES_STATUS_SQL, ["merchant_id"]),
     ("normalize_panel", panel.normalize_panel, panel.NORMALIZE_PANEL_SQL,
      ["merchant_id", "date", "revenue", "marketing_spend", "promo_month", "macro_index"]),
 ]
