@@ -23,6 +23,7 @@ from backcast.plans.common import baseline_models, holdout_series, load_panel
 from backcast.session import folder_tag, output_path
 from backcast.sources.schemas import BEST_MODEL_SCHEMA, LEADERBOARD_SCHEMA
 from backcast.sources.sinks import read_by_key, read_table, write_by_key, write_table
+from backcast.sql import load_sql
 
 KEY = "merchant_id"
 
@@ -32,6 +33,9 @@ BACKTEST_REVISED_PANEL_SQL = (
     f"WITH merchant_months AS ({MERGE_PANEL_REVISIONS_SQL}) "
     f"SELECT * FROM ({BASELINE_BACKTEST_SQL})"
 )
+FORECAST_OVERLAY_SQL = load_sql(__file__, "clean_series_prelude") + load_sql(
+    __file__, "forecast_overlay"
+)
 SERIES_METRICS_SCHEMA = StructType(
     [f for f in LEADERBOARD_SCHEMA.fields if f.name != "model_order"]
 )

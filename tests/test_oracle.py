@@ -67,6 +67,7 @@ CASES = [
     ("score_wide", saved.score_wide, saved.SCORE_WIDE_SQL, ["merchant_id", "Model"]),
     ("forecast_sheet_best_model", saved.forecast_sheet_best_model, saved.FORECAST_SHEET_BEST_MODEL_SQL, ["merchant_id"]),
     ("series_status", panel.series_status, panel.SERIES_STATUS_SQL, ["merchant_id"]),
+    ("forecast_overlay", outputs.forecast_overlay, outputs.FORECAST_OVERLAY_SQL, ["merchant_id", "date", "series"]),
     ("normalize_panel", panel.normalize_panel, panel.NORMALIZE_PANEL_SQL,
      ["merchant_id", "date", "revenue", "marketing_spend", "promo_month", "macro_index"]),
 ]
