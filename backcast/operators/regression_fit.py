@@ -11,6 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 
+# Singular values below this fraction of the largest are treated as zero.  A
+# centred design of T rows has rank at most T - 1, and its null directions
+# show up as rounding noise near 1e-15 of the largest singular value; genuine
+# ill-conditioning of monthly driver designs stays far above 1e-10, so the
+# cut-off sits between the two instead of at machine precision.
+RCOND = 1e-10
+
 
 def fit_predict(X: np.ndarray, y: np.ndarray, n_train: int) -> np.ndarray:
     """Fitted values on rows ``n_train..`` of ``X`` after fitting rows
@@ -18,6 +25,6 @@ def fit_predict(X: np.ndarray, y: np.ndarray, n_train: int) -> np.ndarray:
     Xtr, ytr = X[:n_train], y[:n_train]
     xm = Xtr.mean(axis=0)
     ym = ytr.mean()
-    coef, *_ = np.linalg.lstsq(Xtr - xm, ytr - ym, rcond=None)
+    coef, *_ = np.linalg.lstsq(Xtr - xm, ytr - ym, rcond=RCOND)
     intercept = ym - xm @ coef
     return X[n_train:] @ coef + intercept
