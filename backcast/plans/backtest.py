@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backcast.config import BASELINE_MODELS, HORIZON, METRICS, check_metric
+from backcast.config import BASELINE_MODELS, EPS, HORIZON, METRICS, check_metric
 from backcast.operators import ranking
 from backcast.operators.scoring import long_forecasts, score_models
 from backcast.plans.common import baseline_models, holdout_series, load_panel
@@ -28,6 +28,16 @@ METRIC_SQL = {
     for m in METRICS
 }
 ALIGN_ACTUALS_SQL = _CLEAN_SERIES_PRELUDE + load_sql(__file__, "align_actuals")
+# Error per model and horizon step over the aligned baseline forecasts.
+ERROR_BY_STEP_SQL = f"""
+SELECT model AS "Model", step, count(*) AS n_series,
+       100.0 * avg(abs((actual - forecast) / greatest(actual, 1e-8))) AS mean_ape,
+       avg(abs(actual - forecast)) AS mean_ae
+FROM ({ALIGN_ACTUALS_SQL}
+)
+WHERE actual IS NOT NULL AND forecast IS NOT NULL
+GROUP BY model, step
+"""
 
 
 def _over_baseline(name: str) -> str:
@@ -96,6 +106,37 @@ def align_actuals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def error_by_step(spark: SparkSession, folder: str) -> DataFrame:
+    """How each baseline's error grows over the horizon: per model and step,
+    the clean series scored, their mean absolute percentage error (signed
+    actual clipped at 1e-8, as in MAPE) and mean absolute error.
+
+    The long forecast rows are partially aggregated per (model, step) before
+    the shuffle, so the exchange carries one row per task and group.
+    """
+    long = baseline_long(load_panel(spark, folder))
+    usable = F.col("forecast").isNotNull() & F.col("actual").isNotNull()
+    err = F.col("actual") - F.col("forecast")
+    return (
+        long.where(usable)
+        .groupBy("Model", "model_order", "step")
+        .agg(
+            F.count(F.lit(1)).alias("n_series"),
+            (F.lit(100.0) * F.avg(F.abs(err / F.greatest(F.col("actual"), F.lit(EPS))))).alias(
+                "mean_ape"
+            ),
+            F.avg(F.abs(err)).alias("mean_ae"),
+        )
+        .select(
+            "Model",
+            F.col("step").cast("int").alias("step"),
+            "n_series",
+            "mean_ape",
+            "mean_ae",
+        )
+    )
+
+
 def _single_baseline(spark: SparkSession, folder: str, label: str) -> DataFrame:
     series = holdout_series(load_panel(spark, folder))
     models = {label: baseline_models()[label]}

@@ -44,6 +44,7 @@ CASES = [
     ("min_history_gate", panel.min_history_gate, panel.MIN_HISTORY_GATE_SQL, ["merchant_id", "date", "revenue", "n_months"]),
     ("month_dummies", panel.month_dummies, panel.MONTH_DUMMIES_SQL, ["merchant_id", "date"]),
     ("align_actuals", backtest.align_actuals, backtest.ALIGN_ACTUALS_SQL, ["merchant_id", "model", "step"]),
+    ("error_by_step", backtest.error_by_step, backtest.ERROR_BY_STEP_SQL, ["Model", "step"]),
     ("model_summary", backtest.model_summary, backtest.REPORT_SQL["model_summary"], ["Model"]),
     ("model_ranks", backtest.model_ranks, backtest.REPORT_SQL["model_ranks"], ["merchant_id", "Model"]),
     ("best_model_all_metrics", backtest.best_model_all_metrics, backtest.REPORT_SQL["best_model_all_metrics"], ["merchant_id", "Best_By"]),
