@@ -290,13 +290,13 @@ def fit_holt(Y: np.ndarray, T: np.ndarray, horizon: int, grid: int = 41):
 SEASON = 12
 # Holt-Winters refinement races Levenberg-Marquardt from the best points of
 # the weight grid: every start runs a few iterations, the best few continue.
-# Measured on real panels, 12 starts (20 iterations, best 2 continued for 80)
+# Measured on real panels, 12 starts (10 iterations, best 2 continued for 90)
 # kept every fit within 1% of the best of 40 random restarts; two or five
 # plain starts left some series 2% to 8% above it.
 RACE_STARTS = 12
-RACE_FIRST = 20
+RACE_FIRST = 10
 RACE_KEEP = 2
-RACE_REST = 80
+RACE_REST = 90
 
 
 def _hw_run(Y, T, P, m=SEASON):
