@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from backcast.operators.smoothing_fit import CHUNK, _pad, _sse
+from backcast.operators.smoothing_fit import CHUNK, _lm, _pad
 
 M = 12
 
@@ -62,34 +62,13 @@ def _innovations(W, T, P, m: int = M):
 
 
 def _lm4(W, T, P, iters=60):
-    B = P.shape[0]
-    P = P.copy()
-    lam = np.full(B, 1e-2)
-    r = _innovations(W, T, P)
-    cur = _sse(r)
-    for _ in range(iters):
-        h = 1e-7 + 1e-6 * np.abs(P)
-        rep = np.repeat(P[:, None, :], 4, axis=1) + h[:, :, None] * np.eye(4)[None]
-        rj = _innovations(np.repeat(W, 4, axis=0), np.repeat(T, 4), rep.reshape(B * 4, 4))
-        J = (rj.reshape(B, 4, -1) - r[:, None, :]) / h[:, :, None]
-        J = np.where(np.isfinite(J), J, 0.0)
-        JJ = np.einsum("bpt,bqt->bpq", J, J)
-        g = np.einsum("bpt,bt->bp", J, np.where(np.isfinite(r), r, 0.0))
-        diag = np.einsum("bpp->bp", JJ)
-        A = JJ + (lam[:, None] * np.maximum(diag, 1e-12))[:, :, None] * np.eye(4)[None]
-        try:
-            step = -np.linalg.solve(A, g[..., None])[..., 0]
-        except np.linalg.LinAlgError:
-            step = -np.einsum("bpq,bq->bp", np.linalg.pinv(A), g)
-        trial = P + np.where(np.isfinite(step), step, 0.0)
-        rt = _innovations(W, T, trial)
-        st = _sse(rt)
-        better = st < cur
-        P[better] = trial[better]
-        r[better] = rt[better]
-        cur = np.where(better, st, cur)
-        lam = np.where(better, np.maximum(lam / 3.0, 1e-12), np.minimum(lam * 4.0, 1e12))
-    return P, cur
+    """Levenberg-Marquardt on the innovations of (phi, theta, Phi, Theta);
+    coefficients are unconstrained.  A series stops once its fit has not
+    improved for a dozen iterations."""
+    return _lm(
+        W, T, P, iters=iters, resid=_innovations, bounded=0, lam0=1e-2,
+        fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q),
+    )
 
 
 STARTS = [

@@ -353,9 +353,13 @@ def _sse(res):
     return np.where(np.isfinite(s), s, np.inf)
 
 
-def _lm(Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10, bounded=3):
+def _lm(
+    Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10, bounded=3, lam0=1e-3,
+    fd_step=None,
+):
     """Batched Levenberg-Marquardt on rows of P; the first ``bounded``
-    parameters (the weights) stay within [0, 1].
+    parameters (the weights) stay within [0, 1].  ``lam0`` is the starting
+    damping and ``fd_step`` maps parameters to finite-difference steps.
 
     A series leaves the working set once its damping is very large or its SSE
     has not improved by more than ``rtol`` (relative) for ``patience``
@@ -363,7 +367,7 @@ def _lm(Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10, bounded=3):
     """
     B, nP = P.shape
     P = P.copy()
-    lam = np.full(B, 1e-3)
+    lam = np.full(B, lam0)
     r_all = resid(Y, T, P)
     cur = _sse(r_all)
     ref = cur.copy()
@@ -375,7 +379,7 @@ def _lm(Y, T, P, iters=200, resid=None, patience=12, rtol=1e-10, bounded=3):
             break
         Pa, Ya, Ta, r0 = P[act], Y[act], T[act], r_all[act]
         n = act.size
-        h = 1e-6 * np.maximum(np.abs(Pa), 1e-2)
+        h = fd_step(Pa) if fd_step else 1e-6 * np.maximum(np.abs(Pa), 1e-2)
         rep = np.repeat(Pa[:, None, :], nP, axis=1) + h[:, :, None] * eye[None]
         rj = resid(np.repeat(Ya, nP, axis=0), np.repeat(Ta, nP), rep.reshape(n * nP, nP))
         J = (rj.reshape(n, nP, -1) - r0[:, None, :]) / h[:, :, None]
