@@ -114,3 +114,17 @@ def test_negative_and_zero_actuals_follow_signed_clip(spark):
     assert naive.MAPE == pytest.approx(100 * (1e8 + 6e8) / 12, rel=1e-12)
     assert naive.sMAPE == pytest.approx(100 * (2.0 + 2 * 6 / 6) / 12, rel=1e-12)
     assert math.isfinite(naive.MAPE)
+
+
+def test_tie_key_merges_only_rounding_noise(spark):
+    import math
+
+    from backcast.functions.columns import tie_key
+
+    x = 88158.59166666667
+    rows = [(x,), (math.nextafter(x, 0.0),), (x * (1 + 1e-9),), (None,), (float("nan"),)]
+    keys = [r[0] for r in spark.createDataFrame(rows, "v double").select(tie_key("v")).collect()]
+    assert keys[0] == keys[1]
+    assert keys[2] > keys[0]
+    assert keys[3] is None
+    assert math.isnan(keys[4])
