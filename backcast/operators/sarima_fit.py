@@ -91,28 +91,37 @@ def fit_sarima(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = M):
         best_P[better] = P[better]
         best_s = np.where(better, s, best_s)
     E = _innovations(W, T, best_P, m)
-    fc = np.zeros((B, horizon))
     phi, theta, Phi, Theta = (best_P[:, i] for i in range(4))
+    # Extend every series past its own end T[i]: w with future innovations
+    # set to zero, then both differences undone, all series at once.
+    rows = np.arange(B)
+    n = T.astype(np.int64)
+    ext = Tm + horizon
+    w = np.zeros((B, ext))
+    e = np.zeros((B, ext))
+    y = np.zeros((B, ext))
+    w[:, :Tm], e[:, :Tm], y[:, :Tm] = W, E, Y
+    fc = np.zeros((B, horizon))
     with np.errstate(all="ignore"):
-        for i in range(B):
-            n = int(T[i])
-            w = list(W[i, :n]) + [0.0] * horizon
-            e = list(E[i, :n]) + [0.0] * horizon
-            y = list(Y[i, :n]) + [0.0] * horizon
-            for t in range(n, n + horizon):
-                def at(a, lag):
-                    return a[t - lag] if t - lag >= m + 1 else 0.0
-
-                w[t] = (
-                    phi[i] * at(w, 1)
-                    + Phi[i] * at(w, m)
-                    - phi[i] * Phi[i] * at(w, m + 1)
-                    + theta[i] * at(e, 1)
-                    + Theta[i] * at(e, m)
-                    + theta[i] * Theta[i] * at(e, m + 1)
-                )
-                y[t] = w[t] + y[t - 1] + y[t - m] - y[t - m - 1]
-            fc[i] = y[n:]
+        for k in range(horizon):
+            t = n + k
+            w[rows, t] = 0.0
+            e[rows, t] = 0.0
+
+            def at(a, lag):
+                return np.where(t - lag >= m + 1, a[rows, t - lag], 0.0)
+
+            w_t = (
+                phi * at(w, 1)
+                + Phi * at(w, m)
+                - phi * Phi * at(w, m + 1)
+                + theta * at(e, 1)
+                + Theta * at(e, m)
+                + theta * Theta * at(e, m + 1)
+            )
+            w[rows, t] = w_t
+            y[rows, t] = w_t + y[rows, t - 1] + y[rows, t - m] - y[rows, t - m - 1]
+            fc[:, k] = y[rows, t]
     fc = np.where(np.isfinite(fc).all(axis=1, keepdims=True), fc, np.nan)
     return fc, best_s, best_P
 
