@@ -205,7 +205,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     grams = found.groupBy("gram").agg(
         F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed")
     )
-    repeated = saved(found.join(grams.where("n > 1").select("gram", "mixed"), "gram"))
+    # saved first, so that the join can split a gram that very many places share
+    often = saved(grams.where("n > 1").select("gram", "mixed"))
+    repeated = saved(found.join(often, "gram"))
 
     # surroundings that differ though they share a gram
     kinds = repeated.where("mixed").groupBy("gram", "around").agg(
