@@ -204,9 +204,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id
     families = families.select(F.col("node").alias("key"), F.col("component").alias("family"))
 
     # a large family is cut into blocks, and every two of them meet in one task
-    size = families.join(known.select("key", "n_shingles").distinct(), "key").groupBy("family").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
-    )
+    size = families.join(known.select("key", "n_shingles").distinct(), "key").groupBy("family")
+    sets, shingles = F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES
+    size = saved(size.agg(F.greatest(F.ceil(sets), F.ceil(shingles)).alias("blocks")))  # lets the join split a family
     dealt = families.join(size, "family").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
     others = F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
