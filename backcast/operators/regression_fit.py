@@ -2,7 +2,7 @@
 
 Each series is solved on its own training rows with an intercept: features
 and target are centred on their training means, the centred problem is solved
-by SVD-based least squares (the minimum-norm solution when the design is
+by singular values (the minimum-norm solution when the design is
 rank-deficient, e.g. a merchant that never ran a promotion), and the
 intercept is recovered as ``mean(y) - coef . mean(x)``.
 """
@@ -11,20 +11,29 @@ from __future__ import annotations
 
 import numpy as np
 
-# Singular values below this fraction of the largest are treated as zero.  A
-# centred design of T rows has rank at most T - 1, and its null directions
-# show up as rounding noise near 1e-15 of the largest singular value; genuine
-# ill-conditioning of monthly driver designs stays far above 1e-10, so the
-# cut-off sits between the two instead of at machine precision.
+# Singular values of the design below this fraction of the largest count as
+# zero, once every column has unit length.  Null directions then show up as
+# rounding noise near 1e-15, and the unit of a column has no say.
 RCOND = 1e-10
 
 
+def design_rank(X: np.ndarray) -> int:
+    """Rank of the centred columns of ``X``, whatever their units."""
+    varying = X[:, np.ptp(X, axis=0) > 0]
+    centred = varying - varying.mean(axis=0)
+    length = np.linalg.norm(centred, axis=0)
+    return int(np.linalg.matrix_rank(centred / length, rtol=RCOND)) if length.size else 0
+
+
 def fit_predict(X: np.ndarray, y: np.ndarray, n_train: int) -> np.ndarray:
     """Fitted values on rows ``n_train..`` of ``X`` after fitting rows
     ``0..n_train-1``.  ``X`` is (n, p), ``y`` (n,)."""
     Xtr, ytr = X[:n_train], y[:n_train]
     xm = Xtr.mean(axis=0)
     ym = ytr.mean()
-    coef, *_ = np.linalg.lstsq(Xtr - xm, ytr - ym, rcond=RCOND)
+    centred = Xtr - xm
+    rank = design_rank(Xtr)
+    left, size, right = np.linalg.svd(centred, full_matrices=False)
+    coef = right[:rank].T @ ((left[:, :rank].T @ (ytr - ym)) / size[:rank])
     intercept = ym - xm @ coef
     return X[n_train:] @ coef + intercept

@@ -95,7 +95,7 @@ def score_wide(sheets: DataFrame, prepared: DataFrame) -> DataFrame:
     present = _present(sheet_long(sheets))
     firsts = present.groupBy(KEY).agg(F.min("sheet_first").alias("sheet_first"))
     scales = sheet_mase_scale(prepared, firsts)
-    actuals = F.transform("rows", lambda r: r["actual"])
+    actuals = F.transform("rows", lambda r: F.when(~F.isnan(r["actual"]), r["actual"]))
     fcs = F.transform(
         "rows", lambda r: F.when(r["f"].isNotNull() & ~F.isnan(r["f"]), r["f"])
     )

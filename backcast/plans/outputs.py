@@ -5,6 +5,7 @@ resumable backtest."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def sink_leaderboard(spark: SparkSession, folder: str, target: str | None = None
 
 def sink_best_models(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the best baseline per merchant by MAPE to a table and read it back."""
-    lb = sink_leaderboard(spark, folder)
+    lb = baseline_leaderboard(load_panel(spark, folder))
     path = _target(spark, "best_models", folder, target)
     write_table(ranking.best_model(lb, "MAPE"), path, BEST_MODEL_SCHEMA)
     return read_table(spark, path, BEST_MODEL_SCHEMA)
@@ -64,7 +65,7 @@ def sink_best_models(spark: SparkSession, folder: str, target: str | None = None
 def sink_series_metrics(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write each merchant's baseline metrics into its own folder (rewriting
     a merchant replaces only its folder) and read all of them back."""
-    lb = sink_leaderboard(spark, folder)
+    lb = baseline_leaderboard(load_panel(spark, folder))
     path = _target(spark, "series_metrics", folder, target)
     write_by_key(lb, path, KEY, SERIES_METRICS_SCHEMA)
     return read_by_key(spark, path, KEY, SERIES_METRICS_SCHEMA)
@@ -184,6 +185,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def merchant_versions(panel: DataFrame) -> DataFrame:
+    """Every merchant with a ``version`` that changes with any of its feed rows
+    and not with their order."""
+    code = F.xxhash64(*panel.columns).cast("decimal(38,0)")
+    version = F.concat_ws("-", F.count(F.lit(1)).cast("string"), F.sum(code).cast("string"))
+    return panel.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(version.alias("version"))
+
+
 def run_batched(
     spark: SparkSession,
     panel: DataFrame,
@@ -193,40 +202,45 @@ def run_batched(
 ) -> DataFrame:
     """Baseline backtest committed in ``batches`` merchant batches.
 
-    Merchants fall into batches by a hash of their id.  Each batch writes its
-    leaderboard rows into its own ``batch=<b>`` folder (replaced whole), then
-    records the batch's merchants as finished.  A restart skips batches whose merchants
-    are recorded, and the result only shows rows of recorded merchants, so a
-    batch is visible only once complete and every merchant appears once.
+    Merchants that are not yet finished with their present figures fall into
+    batches by a hash of their id, and their feed rows are stored by batch once.
+    A batch writes its leaderboard rows to a folder of its own and then records
+    its merchants with that folder.  Only recorded folders are read, so a batch
+    is visible once complete.  A restart skips recorded merchants, and one that
+    is new or has changed figures is scored again.
     """
-    results = os.path.join(target, "results")
     finished = os.path.join(target, "finished")
-    batch_of = F.pmod(F.xxhash64(F.col(KEY)), F.lit(batches)).cast("int")
+    recorded = f"{KEY} string, version string, run string"
+    versions = merchant_versions(panel)
+    pending = versions
+    if _exists(spark, finished):
+        done = spark.read.schema(recorded).parquet(finished)
+        pending = versions.join(done, [KEY, "version"], "left_anti")
+    run = uuid.uuid4().hex
+    source = os.path.join(target, "pending", run)
+    batch = F.pmod(F.xxhash64(F.col(KEY)), F.lit(batches)).cast("int").alias("batch")
+    stored = panel.join(pending, KEY).select(*panel.columns, "version", batch)
+    stored.write.partitionBy("batch").parquet(source)
+    rows = spark.read.schema(stored.schema).parquet(source)
     for b in range(batches):
-        if _exists(spark, os.path.join(finished, f"batch={b}")):
+        part = rows.where(F.col("batch") == b)
+        if part.isEmpty():
             continue
-        part = panel.where(F.col(KEY).isNotNull() & (batch_of == b))
-        lb = baseline_leaderboard(part, horizon).withColumn("batch", F.lit(b))
-        (
-            lb.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(results)
-        )
-        done = part.select(KEY).distinct().withColumn("batch", F.lit(b))
-        (
-            done.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(finished)
-        )
-    if not (_exists(spark, results) and _exists(spark, finished)):
+        results = os.path.join(target, "results", f"{run}-{b}")
+        board = baseline_leaderboard(part.select(*panel.columns), horizon)
+        write_table(board, results, LEADERBOARD_SCHEMA)
+        marks = part.select(KEY, "version", F.lit(results).alias("run")).distinct()
+        marks.write.mode("append").parquet(finished)
+    if not _exists(spark, finished):
         return spark.createDataFrame([], LEADERBOARD_SCHEMA)
-    rows = spark.read.parquet(results)
-    marks = spark.read.parquet(finished)
-    return rows.join(marks, [KEY, "batch"], "left_semi").select(
-        KEY, "Model", "model_order", *METRICS
-    )
+    marks = spark.read.schema(recorded).parquet(finished).join(versions, [KEY, "version"], "left_semi")
+    folders = [r["run"] for r in marks.select("run").distinct().collect()]  # one for each batch written
+    if not folders:
+        return spark.createDataFrame([], LEADERBOARD_SCHEMA)
+    boards = spark.read.schema(LEADERBOARD_SCHEMA).parquet(*folders)
+    written = boards.withColumn("_run", F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1))
+    marks = marks.select(KEY, F.regexp_extract("run", "([^/]+)$", 1).alias("_run"))
+    return written.join(marks, [KEY, "_run"], "left_semi").select(KEY, "Model", "model_order", *METRICS)
 
 
 def batched_backtest(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:

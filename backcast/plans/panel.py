@@ -3,6 +3,8 @@ series status, revisions and data-quality reports."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -78,7 +80,7 @@ def scan_panel(
     """Read the feed with its declared schema, normalise it and write the rows
     that cannot be used (``valid`` false) to a quarantine table."""
     rows = scan_rows(load_panel(spark, folder))
-    target = quarantine or output_path(spark, "panel_quarantine")
+    target = quarantine or output_path(spark, "panel_quarantine-" + folder_tag(folder))
     bad = rows.where(~F.col("valid"))
     write_table(bad, target, bad.schema)
     return rows
@@ -164,9 +166,10 @@ def merge_panel_revisions(
     spark: SparkSession, folder: str, target: str | None = None
 ) -> DataFrame:
     """Latest delivered version of each merchant month, upserted into a panel
-    table keyed by merchant and month and read back."""
+    table keyed by merchant and month and read back.  Without a ``target`` the
+    table is a new one, so it holds the feed alone."""
     latest = revisions.latest_versions(load_panel(spark, folder))
-    path = target or output_path(spark, "panel_latest-" + folder_tag(folder))
+    path = target or output_path(spark, f"panel_latest-{uuid.uuid4().hex}")
     return upsert_latest(spark, latest, path)
 
 

@@ -11,6 +11,7 @@ refit anything.
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -142,26 +143,30 @@ def run_portfolio(
     }
 
 
-def _portfolio(spark: SparkSession, folder: str, metric: str = "MAPE") -> dict[str, DataFrame]:
-    target = output_path(spark, "portfolio-" + folder_tag(folder) + "-" + metric)
+def _portfolio(
+    spark: SparkSession, folder: str, job: str, metric: str = "MAPE"
+) -> dict[str, DataFrame]:
+    """Portfolio tables in the output folder of ``job``, so that no job
+    replaces the tables behind another one's result."""
+    target = output_path(spark, f"{job}-{folder_tag(folder)}-{metric}")
     return run_portfolio(spark, load_panel(spark, folder), target, metric)
 
 
 def backtest_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Nine models backtested and scored on every merchant whose series is
     usable and whose fits are all finite (the leaderboard)."""
-    return _portfolio(spark, folder)["leaderboard"]
+    return _portfolio(spark, folder, "backtest_portfolio")["leaderboard"]
 
 
 def portfolio_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout forecasts of all nine models for every kept merchant."""
-    fc = _portfolio(spark, folder)["forecasts"]
+    fc = _portfolio(spark, folder, "portfolio_forecasts")["forecasts"]
     return fc.select(KEY, "Model", "model_order", F.col("step").cast("int").alias("step"), "date", "actual", "forecast")
 
 
 def portfolio_best_models(spark: SparkSession, folder: str, metric: str = "MAPE") -> DataFrame:
     """Best of the nine models per kept merchant by ``metric``."""
-    return ranking.best_model(_portfolio(spark, folder)["leaderboard"], metric)
+    return _portfolio(spark, folder, "portfolio_best_models", metric)["best_models"]
 
 
 # ------------------------------------------------------- single series ----
@@ -178,6 +183,11 @@ def first_ok_merchant(spark: SparkSession, panel: DataFrame) -> str | None:
     return row["m"] if row else None
 
 
+def series_path(target: str, merchant_id: str) -> str:
+    """Folder of one merchant's tables; the id is escaped, so it stays one name."""
+    return os.path.join(target, f"{KEY}={quote(merchant_id, safe='')}")
+
+
 def run_series(
     spark: SparkSession,
     panel: DataFrame,
@@ -189,7 +199,7 @@ def run_series(
 ) -> tuple[DataFrame, str | None]:
     """Backtest one merchant with ``models`` (default: the eight without the
     regression).  Writes its wide forecast table and its metrics table under
-    ``target/<merchant_id>/`` and returns ``(metrics with is_best, best label)``.
+    the merchant's folder in ``target`` and returns ``(metrics with is_best, best label)``.
     A merchant whose status is not ok gives zero rows and no label."""
     models = list(models or SERIES_MODELS)
     one = filter_series(panel, merchant_id)
@@ -211,7 +221,7 @@ def run_series(
         .pivot("Model", models)
         .agg(F.first("forecast"))
     )
-    folder = os.path.join(target, merchant_id)
+    folder = series_path(target, merchant_id)
     write_table(wide, os.path.join(folder, "forecast"), wide.schema)
     write_table(metrics, os.path.join(folder, "metrics"), metrics.schema)
     out = read_table(spark, os.path.join(folder, "metrics"), metrics.schema)
@@ -226,7 +236,7 @@ def backtest_series(
     whose series is usable), scored, with the best model by ``metric``
     marked."""
     panel = load_panel(spark, folder)
-    mid = merchant_id or first_ok_merchant(spark, panel)
+    mid = first_ok_merchant(spark, panel) if merchant_id is None else merchant_id
     target = output_path(spark, "series-" + folder_tag(folder))
     if mid is None:
         return spark.createDataFrame([], SERIES_METRICS_SCHEMA)
@@ -238,7 +248,7 @@ def backtest_series(
 def portfolio_status(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every merchant in the portfolio backtest: ``ok`` or the
     first reason it was left out, fits without finite forecasts included."""
-    return _portfolio(spark, folder)["status"]
+    return _portfolio(spark, folder, "portfolio_status")["status"]
 
 
 def series_forecast_wide(
@@ -247,9 +257,9 @@ def series_forecast_wide(
     """Wide holdout forecast table of one merchant's eight-model backtest:
     ``date``, ``merchant_id``, ``Actual`` and one column per model."""
     panel = load_panel(spark, folder)
-    mid = merchant_id or first_ok_merchant(spark, panel)
-    target = output_path(spark, "series-" + folder_tag(folder))
+    mid = first_ok_merchant(spark, panel) if merchant_id is None else merchant_id
+    target = output_path(spark, "series_forecast-" + folder_tag(folder))
     if mid is None:
         return spark.createDataFrame([], "date date, merchant_id string, Actual double")
     run_series(spark, panel, mid, target)
-    return spark.read.parquet(os.path.join(target, mid, "forecast"))
+    return spark.read.parquet(os.path.join(series_path(target, mid), "forecast"))

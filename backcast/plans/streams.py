@@ -9,11 +9,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from backcast.session import folder_tag, output_path
+from backcast.sources.tables import table_path
 from backcast.streaming.ingest import ingest_panel
 from backcast.streaming.upsert import upsert_panel
 
-# Feed files of the panel inside an input folder.
-FEED_FILES = "merchant_months*.parquet"
+
+def _feed(folder: str) -> str:
+    """The feed table of ``folder`` as a pattern that matches it alone; a stream
+    accepts a single file only by pattern, and a folder of part files as well."""
+    return table_path(folder, "merchant_months")[:-1] + "[t]"
 
 
 def stream_panel_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -21,11 +25,10 @@ def stream_panel_ingest(spark: SparkSession, folder: str, root: str | None = Non
     base = root or output_path(spark, "stream-ingest-" + folder_tag(folder))
     return ingest_panel(
         spark,
-        folder,
+        _feed(folder),
         os.path.join(base, "panel"),
         os.path.join(base, "quarantine"),
         os.path.join(base, "_checkpoints"),
-        pattern=FEED_FILES,
     )
 
 
@@ -35,8 +38,7 @@ def stream_panel_upsert(spark: SparkSession, folder: str, root: str | None = Non
     base = root or output_path(spark, "stream-upsert-" + folder_tag(folder))
     return upsert_panel(
         spark,
-        folder,
+        _feed(folder),
         os.path.join(base, "panel"),
         os.path.join(base, "_checkpoint"),
-        pattern=FEED_FILES,
     )

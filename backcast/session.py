@@ -54,7 +54,8 @@ def folder_tag(folder: str) -> str:
     inputs never share a default location."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    place = folder.rstrip("/") if "://" in folder else os.path.abspath(folder)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def ship_package(spark: SparkSession) -> None:

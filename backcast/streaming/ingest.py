@@ -48,16 +48,13 @@ def feed_stream(
     spark: SparkSession,
     source: str,
     max_files: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
-    """The Parquet feed files in folder ``source`` (only names matching
-    ``pattern``, when given) as a stream with the declared panel schema.
+    """The Parquet feed files at ``source`` (a folder or a path pattern) as a
+    stream with the declared panel schema.
     New files are picked up as they land; ``max_files`` bounds a batch."""
     reader = spark.readStream.schema(PANEL_SCHEMA).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return reader.load(source)
 
 
@@ -69,10 +66,9 @@ def start_ingest(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ):
     """Start the two sink queries; returns ``(panel_query, quarantine_query)``."""
-    rows = scan_rows(feed_stream(spark, source, max_files, pattern))
+    rows = scan_rows(feed_stream(spark, source, max_files))
     good = rows.where(F.col("valid")).select(*INGEST_COLUMNS)
     bad = rows.where(~F.col("valid"))
 
@@ -96,11 +92,10 @@ def ingest_panel(
     quarantine: str,
     checkpoint: str,
     max_files: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Ingest everything available at ``source`` and return the panel table."""
     queries = start_ingest(
-        spark, source, table, quarantine, checkpoint, max_files, pattern=pattern
+        spark, source, table, quarantine, checkpoint, max_files
     )
     for q in queries:
         q.awaitTermination()

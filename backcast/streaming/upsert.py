@@ -32,7 +32,6 @@ def start_upsert(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ):
     """Start the streaming upsert query."""
 
@@ -40,7 +39,7 @@ def start_upsert(
         upsert(batch.sparkSession, _prepare(batch), table, token=f"batch-{batch_id}")
 
     w = (
-        feed_stream(spark, source, max_files, pattern)
+        feed_stream(spark, source, max_files)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
@@ -54,8 +53,7 @@ def upsert_panel(
     table: str,
     checkpoint: str,
     max_files: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Merge everything available at ``source`` and return the panel table."""
-    start_upsert(spark, source, table, checkpoint, max_files, pattern=pattern).awaitTermination()
+    start_upsert(spark, source, table, checkpoint, max_files).awaitTermination()
     return read_panel_table(spark, table)

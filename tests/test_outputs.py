@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from backcast.operators.revisions import latest_versions
+from backcast.plans import outputs, panel, portfolio, streams
 from backcast.plans.backtest import baseline_leaderboard
 from backcast.plans.outputs import run_batched
 from backcast.sources.panel_table import read_panel_table, upsert
@@ -17,7 +18,7 @@ from backcast.sources.schemas import LEADERBOARD_SCHEMA, PANEL_SCHEMA
 from backcast.sources.sinks import read_by_key, read_table, write_by_key, write_table
 from backcast.streaming.ingest import ingest_panel
 from backcast.streaming.upsert import upsert_panel
-from conftest import make_panel, panel_rows
+from conftest import data_dir, make_panel, panel_rows
 
 
 def _board(spark, rows):
@@ -128,3 +129,48 @@ def test_batched_backtest_equals_one_shot(spark, scratch_dir):
     assert sorted(first.collect()) == want
     assert sorted(again.collect()) == want
     assert first.where(F.col("merchant_id") == "M0").count() == 4
+
+
+def test_batched_backtest_scores_new_and_changed_merchants(spark, scratch_dir):
+    def feed(names, factor=1.0):
+        rows = [r for n in names for r in panel_rows(n, [factor * (50 + i % 12) for i in range(40)])]
+        return make_panel(spark, rows)
+
+    target = os.path.join(scratch_dir, "growing")
+    assert run_batched(spark, feed(["a", "b"]), target, batches=2).count() == 8
+    later = feed(["a", "c", "d"]).union(feed(["b"], factor=3.0))
+    got = run_batched(spark, later, target, batches=2)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, baseline_leaderboard(later).collect()))
+    finished = spark.read.parquet(os.path.join(target, "finished"))
+    assert finished.where("merchant_id = 'a'").count() == 1
+
+
+def test_streams_read_a_table_of_part_files(spark, scratch_dir):
+    """The same rows as the batch jobs, from one file and from many, also after a restart."""
+    folder = os.path.join(scratch_dir, "in")
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "merchant_months.parquet"))
+    feed.repartition(4).write.parquet(os.path.join(folder, "merchant_months.parquet"))
+    for i, source in enumerate((folder, data_dir("sf0.001"))):
+        root = os.path.join(scratch_dir, f"out-{i}")
+        valid = panel.scan_panel(spark, source).where("valid")
+        first = streams.stream_panel_ingest(spark, source, root + "-a")
+        valid = valid.select(*first.columns)
+        assert first.count() == valid.count() > 0 and first.exceptAll(valid).count() == 0
+        assert streams.stream_panel_ingest(spark, source, root + "-a").count() == valid.count()
+        merged = streams.stream_panel_upsert(spark, source, root + "-b")
+        latest = panel.merge_panel_revisions(spark, source)
+        assert merged.count() == latest.count() and merged.exceptAll(latest).count() == 0
+
+
+def test_one_merchant_by_exact_id(spark, scratch_dir):
+    """An empty id is an id, and no id reaches outside the target folder."""
+    assert portfolio.backtest_series(spark, data_dir("sf0.001"), merchant_id="").count() == 0
+    path = portfolio.series_path(scratch_dir, "../x/y")
+    assert os.path.dirname(os.path.abspath(path)) == os.path.abspath(scratch_dir)
+
+
+def test_jobs_leave_each_others_tables(spark):
+    first = outputs.sink_leaderboard(spark, data_dir("sf0.001"))
+    outputs.sink_best_models(spark, data_dir("sf0.001"))
+    outputs.sink_series_metrics(spark, data_dir("sf0.001"))
+    assert len(first.collect()) > 0

@@ -1,6 +1,6 @@
 """The driver regression against a brute-force solve: the design matrix comes
-from its reference SQL in DuckDB, each merchant is solved with NumPy's
-pseudo-inverse on the centred training rows, and the holdout fitted values
+from its reference SQL in DuckDB, each merchant is solved by singular
+values on the centred training rows, and the holdout fitted values
 must equal the Spark job's forecasts."""
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import os
 import duckdb
 import numpy as np
 
+from backcast.operators.regression_fit import fit_predict
 from backcast.plans import models, panel
 from conftest import data_dir
 
@@ -18,7 +19,7 @@ FEATURES = ["marketing_spend", "promo_month", "macro_index", "rev_lag1", "rev_la
 ]
 
 
-def test_regression_forecasts_match_a_pseudo_inverse_solve(spark):
+def test_regression_forecasts_match_a_direct_solve(spark):
     folder = data_dir("sf0.01")
     con = duckdb.connect()
     con.execute(
@@ -32,9 +33,13 @@ def test_regression_forecasts_match_a_pseudo_inverse_solve(spark):
         y = rows["y"].to_numpy(dtype=float)
         train = ~rows["is_test"].to_numpy()
         xm, ym = X[train].mean(axis=0), y[train].mean()
-        # Singular values under 1e-10 of the largest are rounding noise (a
-        # centred design of T rows has rank at most T - 1).
-        coef = np.linalg.pinv(X[train] - xm, rtol=1e-10) @ (y[train] - ym)
+        # The rank is that of standardised columns, so units have no say.  It is
+        # below the number of rows, as the columns are centred.
+        centred, varies = X[train] - xm, np.ptp(X[train], axis=0) > 0
+        rank = np.linalg.matrix_rank(centred[:, varies] / centred[:, varies].std(axis=0))
+        rank = min(rank, train.sum() - 1)
+        left, size, right = np.linalg.svd(centred)
+        coef = right[:rank].T @ (left[:, :rank].T @ (y[train] - ym) / size[:rank])
         fitted = X[~train] @ coef + (ym - xm @ coef)
         for step, value in enumerate(fitted, start=1):
             want[(mid, step)] = (value, np.abs(y).max())
@@ -43,3 +48,17 @@ def test_regression_forecasts_match_a_pseudo_inverse_solve(spark):
     for r in got:
         value, scale = want[(r.merchant_id, r.step)]
         assert abs(r.forecast - value) <= 1e-6 * scale, (r.merchant_id, r.step, r.forecast, value)
+
+
+def test_forecasts_follow_the_unit_of_revenue():
+    """Revenue, its lags and spend in another unit give forecasts in that unit."""
+    rng = np.random.default_rng(8)
+    months = np.eye(12)[np.arange(60) % 12][:, 1:]
+    drivers = [rng.gamma(2.0, 50.0, 60), rng.integers(0, 2, 60), rng.normal(1, 0.1, 60)]
+    X = np.column_stack([*drivers, rng.gamma(9.0, 100.0, (60, 2)), months])
+    y = rng.gamma(9.0, 100.0, 60)
+    plain = fit_predict(X, y, 48)
+    for factor in (1e3, 1e4, 1e6):
+        unit = np.ones(X.shape[1])
+        unit[[0, 3, 4]] = factor
+        np.testing.assert_allclose(fit_predict(X * unit, y * factor, 48) / factor, plain, rtol=1e-6)
