@@ -27,7 +27,7 @@ from backcast.llm.token_counts import SPACE
 #: The published split pattern of word-end BPE vocabularies; white space is dropped.
 WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 80_000
 
 
 class WordCodec:

@@ -11,7 +11,7 @@ from backcast.session import checkpoint_dir, ship_package
 from backcast.sources.tables import table_path
 
 #: Characters of text that a Python stage works on at a time.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 500_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ CROWDED = 20_000
 #: Suffixes that a bucket sorts at a time (more only if they start alike).
 SORTED_ROWS = 20_000
 #: Window starts of a text worked on at a time.
-SLICE = 2_000_000
+SLICE = 1_000_000
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 2**64))
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)
@@ -41,7 +41,7 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 def _power(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, 2 * len(_powers[base])), base)
+        steps = np.full(n, base)
         steps[0] = 1
         _powers[base] = np.multiply.accumulate(steps)
     return _powers[base][:n]
@@ -190,7 +190,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     slim = slim.where(F.octet_length("text") >= length)
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in text_chunks(frames, chars=1_000_000):
+        for frame in text_chunks(frames):
             owner, offset, raw = zip(*_bytes(frame["text"].tolist(), length), strict=True)
             ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)))
             out = anchors(np.frombuffer(b"".join(raw), np.uint8), ends, length, gram)
@@ -220,7 +220,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     )
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in text_chunks(frames, chars=1_000_000):
+        for frame in text_chunks(frames):
             rows = []
             for text, places in zip(frame["text"], frame["wanted"], strict=True):
                 raw = text.encode()

@@ -32,7 +32,7 @@ PRE_TOKEN = (
 #: A blank with white space on both sides, which pre-tokens can reach across.
 WIDE_GAP = re.compile(r"\s \s")
 #: Distinct words whose counts a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 80_000
 
 
 class TokenCounter:
