@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from backcast.session import checkpoint_dir, ship_package
@@ -26,6 +28,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_memory() -> None:
+    """Hand memory that Python has freed back to the machine.
+
+    Python workers outlive a stage, and an executor's limit counts all they hold.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def text_chunks(
     frames: Iterator[pd.DataFrame], text: str = "text", chars: int = CHUNK_CHARS
 ) -> Iterator[pd.DataFrame]:
@@ -42,3 +55,5 @@ def text_chunks(
             stop = max(start + 1, int((ends <= done + chars).sum()))
             yield frame.iloc[start:stop].reset_index(drop=True)
             start = stop
+        del frame, ends
+        release_memory()

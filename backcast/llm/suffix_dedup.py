@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backcast.llm.common import read_table, saved, text_chunks
+from backcast.llm.common import read_table, release_memory, saved, text_chunks
 
 #: Leading bytes of a suffix that splitters compare.
 LEAD = 32
@@ -245,6 +245,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
             row, first, last = repeated_windows(bucket["bytes"].tolist(), bucket["before"].to_numpy(), length)
             named = bucket[["gram", "around"]].iloc[row].reset_index(drop=True)
             yield named.assign(low=first, high=last)
+        release_memory()
 
     ranges = suffixes.select("gram", "around", "lead", "before", "bytes").repartitionByRange("lead")
     runs = ranges.sortWithinPartitions("lead").mapInPandas(compare, "gram long, around long, low long, high long")
