@@ -216,7 +216,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
     crowded = kinds.groupBy("gram").agg((F.count(F.lit(1)) > CROWDED).alias("crowded"))
     kinds = saved(kinds.join(crowded, "gram").select("gram", "around", "n", "place.*", "crowded"))
     wanted = kinds.groupBy("text_key").agg(
-        F.collect_list(F.struct("gram", "around", "first", "last", "at", "crowded")).alias("wanted")
+        F.collect_list(F.struct("gram", "around", "n", "first", "last", "at", "crowded")).alias("wanted")
     )
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,10 +227,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
                 for p in places:
                     around = raw[p["first"] : p["last"] + length]
                     lead = raw[p["at"] : p["at"] + LEAD]
-                    rows.append((p["gram"], p["around"], lead, p["at"] - p["first"], around, p["crowded"]))
-            yield pd.DataFrame(rows, columns=["gram", "around", "lead", "before", "bytes", "crowded"])
+                    rows.append((p["gram"], p["around"], p["n"], lead, p["at"] - p["first"], around, p["crowded"]))
+            yield pd.DataFrame(rows, columns=["gram", "around", "n", "lead", "before", "bytes", "crowded"])
 
-    schema = "gram long, around long, lead binary, before long, bytes binary, crowded boolean"
+    schema = "gram long, around long, n long, lead binary, before long, bytes binary, crowded boolean"
     suffixes = slim.join(wanted, "text_key").select("text", "wanted").mapInPandas(cut, schema)
     if kinds.where("crowded").limit(1).count():
         suffixes = saved(suffixes)
@@ -243,14 +243,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
         for bucket in _whole_leads(frames):
             bucket = bucket.drop_duplicates(["gram", "around"], ignore_index=True)
             row, first, last = repeated_windows(bucket["bytes"].tolist(), bucket["before"].to_numpy(), length)
-            named = bucket[["gram", "around"]].iloc[row].reset_index(drop=True)
-            yield named.assign(low=first, high=last)
+            named = bucket[["gram", "around", "n"]].iloc[row].reset_index(drop=True)
+            yield named.assign(low=first, high=last)[named["n"] == 1].drop(columns="n")
         release_memory()
 
-    ranges = suffixes.select("gram", "around", "lead", "before", "bytes").repartitionByRange("lead")
+    ranges = suffixes.select("gram", "around", "n", "lead", "before", "bytes").repartitionByRange("lead")
     runs = ranges.sortWithinPartitions("lead").mapInPandas(compare, "gram long, around long, low long, high long")
     runs = runs.union(windows) if windows is not None else runs
 
+    # surroundings that occur again are repeated as a whole, so runs are those of single ones
     everything = repeated.join(kinds.where("n = 1").select("gram", "around"), ["gram", "around"], "left_anti")
     some = repeated.where("mixed").join(runs, ["gram", "around"])
     low = F.col("first") + F.col("low")
@@ -304,7 +305,8 @@ def _count_windows(suffixes: DataFrame, length: int) -> DataFrame:
     one = suffixes.dropDuplicates(["gram", "around"])
     windows = one.mapInPandas(spread, "gram long, around long, low long, to long, window long")
     often = windows.groupBy("gram", "to", "window").count().where("count > 1").drop("count")
-    return windows.join(often, ["gram", "to", "window"]).select("gram", "around", "low", F.col("low").alias("high"))
+    single = windows.join(one.where("n = 1").select("gram", "around"), ["gram", "around"], "left_semi")
+    return single.join(often, ["gram", "to", "window"]).select("gram", "around", "low", F.col("low").alias("high"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
