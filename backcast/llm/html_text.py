@@ -185,11 +185,11 @@ def extract_text(pages: DataFrame, many: int = 5) -> DataFrame:
     found_in = seen.select("host", "tree", "body").distinct().groupBy("host", "tree").count()
     template = found_in.where(F.col("count") >= many).select("host", "tree")
     gone = seen.join(template, ["host", "tree"]).groupBy("page").agg(F.collect_set("tree").alias("gone"))
-    left = F.filter(
-        "blocks", lambda b: b["main"] & ~F.coalesce(F.arrays_overlap(b["trees"], F.col("gone")), F.lit(False))
-    )
-    text = F.array_join(left["text"], "\n")
-    out = parsed.join(gone, "page", "left").select("page_id", "url", text.alias("text"))
+    main = F.filter("blocks", lambda b: b["main"])  # all that is shuffled to the join
+    kept = parsed.select("page_id", "url", "page", main["text"].alias("texts"), main["trees"].alias("trees"))
+    template = F.transform("trees", lambda t: F.coalesce(F.arrays_overlap(t, F.col("gone")), F.lit(False)))
+    left = F.filter(F.arrays_zip(F.col("texts"), template.alias("template")), lambda b: ~b["template"])
+    out = kept.join(gone, "page", "left").select("page_id", "url", F.array_join(left["texts"], "\n").alias("text"))
     return out.withColumn("n_chars", F.length("text").cast("long"))
 
 
