@@ -6,15 +6,19 @@ multiplicative ARMA model
 
     (1 - phi B)(1 - Phi B^12) w[t] = (1 + theta B)(1 + Theta B^12) e[t]
 
-with no constant.  Coefficients are estimated by conditional maximum
-likelihood: with pre-sample values set to zero, the Gaussian likelihood is
-maximised by the least sum of squared innovations (Box and Jenkins 1970).
-Coefficients are unconstrained (stationarity and invertibility are not
-enforced), as in the model specification; a fit whose forecasts are not
-finite is reported as NaN so callers can treat the series as failed.
-
-Forecasts extend ``w`` with future innovations set to zero and undo both
-differences.
+with no constant.  Coefficients maximise the exact Gaussian likelihood of
+``w``, whose covariances have a closed form.  The Durbin-Levinson recursion
+gives each value's prediction error from all values before it, and the
+likelihood is greatest where the sum of squared standardised errors times the
+n-th root of the covariance determinant is least (Brockwell and Davis 1991).
+
+Coefficients are unconstrained.  One beyond 1 gives ``w`` the same
+covariances, up to scale, as its reciprocal, so both are equally likely; the
+one within the unit circle is reported and used.
+
+Forecasts are the expected values given the whole training series, with both
+differences undone.  A fit whose forecasts are not finite is reported as NaN
+so callers can treat the series as failed.
 """
 
 from __future__ import annotations
@@ -24,52 +28,9 @@ import numpy as np
 from backcast.operators.smoothing_fit import CHUNK, _lm, _pad
 
 M = 12
-
-
-def differenced(Y: np.ndarray, T: np.ndarray, m: int = M):
-    """``w`` for each series (B, Tmax) aligned at t >= m+1 (0-based m+1), and
-    the number of usable ``w`` values."""
-    B, Tm = Y.shape
-    W = np.zeros((B, Tm))
-    W[:, m + 1 :] = Y[:, m + 1 :] - Y[:, m:-1] - Y[:, 1 : Tm - m] + Y[:, : Tm - m - 1]
-    return W
-
-
-def _innovations(W, T, P, m: int = M):
-    """Innovations e[t] for parameter rows P = (phi, theta, Phi, Theta)."""
-    N, Tm = W.shape
-    phi, theta, Phi, Theta = (P[:, i : i + 1] for i in range(4))
-    E = np.zeros((N, Tm))
-    start = m + 1
-    with np.errstate(all="ignore"):
-        for t in range(start, Tm):
-            def past(A, lag):
-                return A[:, t - lag] if t - lag >= start else 0.0
-
-            ar = (
-                phi[:, 0] * past(W, 1)
-                + Phi[:, 0] * past(W, m)
-                - phi[:, 0] * Phi[:, 0] * past(W, m + 1)
-            )
-            ma = (
-                theta[:, 0] * past(E, 1)
-                + Theta[:, 0] * past(E, m)
-                + theta[:, 0] * Theta[:, 0] * past(E, m + 1)
-            )
-            e = W[:, t] - ar - ma
-            E[:, t] = np.where(t < T, e, 0.0)
-    return E
-
-
-def _lm4(W, T, P, iters=60):
-    """Levenberg-Marquardt on the innovations of (phi, theta, Phi, Theta);
-    coefficients are unconstrained.  A series stops once its fit has not
-    improved for a dozen iterations."""
-    return _lm(
-        W, T, P, iters=iters, resid=_innovations, bounded=0, lam0=1e-2,
-        fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q),
-    )
-
+#: Nearest an autoregressive coefficient comes to 1 in computing covariances,
+#: which have no finite value at 1.
+UNIT_ROOT_GAP = 1e-5
 
 STARTS = [
     (0.0, 0.0, 0.0, 0.0),
@@ -79,59 +40,106 @@ STARTS = [
 ]
 
 
+def differenced(Y: np.ndarray, m: int = M) -> np.ndarray:
+    """``w`` of each series; its first value belongs to month ``m + 1`` (from 0)."""
+    return Y[:, m + 1 :] - Y[:, m:-1] - Y[:, 1:-m] + Y[:, : -m - 1]
+
+
+def within_unit_circle(P: np.ndarray) -> np.ndarray:
+    """Coefficients with those beyond 1 replaced by their reciprocals."""
+    return np.where(np.abs(P) > 1, 1 / np.where(P == 0, 1, P), P)
+
+
+def autocovariances(P: np.ndarray, count: int, m: int = M) -> np.ndarray:
+    """Covariances of ``w`` at lags 0 to ``count - 1``, up to a factor.
+
+    They convolve those of the monthly and of the seasonal ARMA(1,1) part.  Both
+    fall geometrically, so seasons beyond the lags asked for sum in closed form.
+    """
+    phi, theta, Phi, Theta = (P[:, i : i + 1] for i in range(4))
+    most = 1 - UNIT_ROOT_GAP
+    phi, Phi = (np.clip(within_unit_circle(a), -most, most) for a in (phi, Phi))
+    month0, month1 = 1 + theta**2 + 2 * phi * theta, (1 + phi * theta) * (phi + theta)
+    year0, year1 = 1 + Theta**2 + 2 * Phi * Theta, (1 + Phi * Theta) * (Phi + Theta)
+    lags = np.arange(count)
+    seasons = (count - 1) // m + 1
+    out = np.zeros((len(P), count))
+    for k in range(seasons):
+        apart = np.abs(lags - m * k)
+        monthly = np.where(apart == 0, month0, month1 * phi ** np.maximum(apart - 1, 0))
+        out += (year0 if k == 0 else year1 * Phi ** (k - 1)) * monthly
+    later = Phi ** (seasons - 1) * phi ** (m * seasons - lags - 1)
+    earlier = phi ** (m + lags - 1)
+    return out + year1 * month1 * (later + earlier) / (1 - Phi * phi**m)
+
+
+def predicted(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M):
+    """Each value's expectation given all before it, and its variance.
+
+    From place ``n`` of a row on, ``W`` is unknown: expectations stand in for
+    it, which makes them forecasts given the first ``n`` values.
+    """
+    B, size = W.shape
+    cov = autocovariances(P, size, m)
+    W = W.copy()
+    mean = np.zeros((B, size))
+    var = np.empty((B, size))
+    var[:, 0] = cov[:, 0]
+    W[n <= 0, 0] = 0.0
+    weights = np.zeros((B, 0))  # of the latest value first
+    for t in range(1, size):
+        last = (cov[:, t] - np.einsum("bk,bk->b", weights, cov[:, t - 1 : 0 : -1])) / var[:, t - 1]
+        weights = np.concatenate([weights - last[:, None] * weights[:, ::-1], last[:, None]], axis=1)
+        var[:, t] = var[:, t - 1] * (1 - last**2)
+        mean[:, t] = np.einsum("bk,bk->b", weights, W[:, t - 1 :: -1])
+        W[:, t] = np.where(t < n, W[:, t], mean[:, t])
+    return mean, var
+
+
+def likelihood_errors(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M) -> np.ndarray:
+    """Errors whose sum of squares is least where the likelihood is greatest."""
+    with np.errstate(all="ignore"):
+        mean, var = predicted(W, n, P, m)
+        known = np.arange(W.shape[1]) < n[:, None]
+        spread = np.where(known, np.log(var), 0.0).sum(axis=1) / np.maximum(n, 1)
+        return np.where(known, (W - mean) / np.sqrt(var) * np.exp(spread / 2)[:, None], 0.0)
+
+
 def fit_sarima(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = M):
-    """Fit each series; returns (forecasts (B,H), css, coefficients (B,4))."""
-    B, Tm = Y.shape
-    W = differenced(Y, T, m)
+    """Fit each series (row of ``Y`` with ``T`` values, more than ``m + 1``).
+
+    Returns forecasts (B, horizon), the least sums of :func:`likelihood_errors`
+    squared, and coefficients (phi, theta, Phi, Theta) of each series.
+    """
+    B = len(Y)
+    W, n = differenced(Y, m), T - m - 1
     best_P = np.zeros((B, 4))
     best_s = np.full(B, np.inf)
-    for s0 in STARTS:
-        P, s = _lm4(W, T, np.tile(np.array(s0, float), (B, 1)))
+    for start in STARTS:
+        P, s = _lm(
+            W, n, np.tile(np.array(start), (B, 1)), iters=60, resid=likelihood_errors, bounded=0,
+            lam0=1e-2, fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q), rtol=1e-8, patience=6,
+        )
         better = s < best_s
         best_P[better] = P[better]
         best_s = np.where(better, s, best_s)
-    E = _innovations(W, T, best_P, m)
-    phi, theta, Phi, Theta = (best_P[:, i] for i in range(4))
-    # Extend every series past its own end T[i]: w with future innovations
-    # set to zero, then both differences undone, all series at once.
+    best_P = within_unit_circle(best_P)
     rows = np.arange(B)
-    n = T.astype(np.int64)
-    ext = Tm + horizon
-    w = np.zeros((B, ext))
-    e = np.zeros((B, ext))
-    y = np.zeros((B, ext))
-    w[:, :Tm], e[:, :Tm], y[:, :Tm] = W, E, Y
-    fc = np.zeros((B, horizon))
     with np.errstate(all="ignore"):
-        for k in range(horizon):
-            t = n + k
-            w[rows, t] = 0.0
-            e[rows, t] = 0.0
-
-            def at(a, lag):
-                return np.where(t - lag >= m + 1, a[rows, t - lag], 0.0)
-
-            w_t = (
-                phi * at(w, 1)
-                + Phi * at(w, m)
-                - phi * Phi * at(w, m + 1)
-                + theta * at(e, 1)
-                + Theta * at(e, m)
-                + theta * Theta * at(e, m + 1)
-            )
-            w[rows, t] = w_t
-            y[rows, t] = w_t + y[rows, t - 1] + y[rows, t - m] - y[rows, t - m - 1]
-            fc[:, k] = y[rows, t]
+        mean, _ = predicted(np.pad(W, ((0, 0), (0, horizon))), n, best_P, m)
+        y = np.pad(Y, ((0, 0), (0, horizon)))
+        for t in (T + k for k in range(horizon)):
+            y[rows, t] = mean[rows, t - m - 1] + y[rows, t - 1] + y[rows, t - m] - y[rows, t - m - 1]
+    fc = y[rows[:, None], T[:, None] + np.arange(horizon)]
     fc = np.where(np.isfinite(fc).all(axis=1, keepdims=True), fc, np.nan)
     return fc, best_s, best_P
 
 
 def fit_sarima_series(series: list[np.ndarray], horizon: int):
-    """Fit a list of training arrays in chunks; (forecasts, css) per series."""
+    """Fit a list of training arrays in chunks; (forecasts, least sums) per series."""
     out_fc, out_s = [], []
     for start in range(0, len(series), CHUNK):
-        part = series[start : start + CHUNK]
-        Y, T = _pad(part)
+        Y, T = _pad(series[start : start + CHUNK])
         fc, s, _ = fit_sarima(Y, T, horizon)
         out_fc.extend(list(fc))
         out_s.extend(list(s))

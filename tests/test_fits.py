@@ -98,6 +98,39 @@ def test_sarima_recovers_coefficients():
     assert P[0] == pytest.approx([phi, theta, Phi, Theta], abs=0.12)
 
 
+def test_sarima_likelihood_is_that_of_the_joint_distribution():
+    # Covariances from the model's response to single shocks, for coefficients
+    # on both sides of 1 on the moving-average side.
+    rng = np.random.default_rng(2)
+    for phi, theta, Phi, Theta in [(0.6, -0.3, -0.5, 0.4), (-0.7, 1.6, 0.3, -0.9)]:
+        shock = np.zeros(900)
+        shock[13] = 1
+        response = np.zeros(900)
+        for t in range(13, 900):
+            response[t] = (phi * response[t - 1] + Phi * response[t - 12] - phi * Phi * response[t - 13]
+                           + shock[t] + theta * shock[t - 1] + Theta * shock[t - 12] + theta * Theta * shock[t - 13])
+        lags = np.array([response[: 900 - h] @ response[h:] for h in range(40)])
+        w = rng.normal(size=30)
+        cov = lags[np.abs(np.subtract.outer(np.arange(30), np.arange(30)))]
+        least = w @ np.linalg.solve(cov, w) * np.exp(np.linalg.slogdet(cov)[1] / 30)
+        P = np.array([[phi, theta, Phi, Theta]])
+        errors = sarima_fit.likelihood_errors(w[None], np.array([30]), P)
+        assert (errors**2).sum() == pytest.approx(least, rel=1e-8)
+        # Forecasts are expectations given all 30 values.
+        ahead = lags[np.abs(np.subtract.outer(np.arange(30, 40), np.arange(30)))] @ np.linalg.solve(cov, w)
+        mean, _ = sarima_fit.predicted(np.r_[w, np.zeros(10)][None], np.array([30]), P)
+        assert mean[0, 30:] == pytest.approx(ahead, rel=1e-6, abs=1e-9)
+
+
+def test_sarima_coefficients_beyond_one_are_as_likely_as_their_reciprocals():
+    w = np.random.default_rng(4).normal(size=(1, 30))
+    inside = np.array([[0.5, -0.4, 0.8, 0.2]])
+    one, other = (
+        (sarima_fit.likelihood_errors(w, np.array([30]), P) ** 2).sum() for P in (inside, 1 / inside)
+    )
+    assert one == pytest.approx(other)
+
+
 def test_regression_recovers_an_exact_linear_model():
     t = np.arange(1, 61)
     spend = 100 + (37 * t % 53)
