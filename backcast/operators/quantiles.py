@@ -7,10 +7,8 @@ rows), so the values are instead range-partitioned and sorted on
 values, spreads over many tasks.  Each row's rank in its group is then the
 number of the group's rows in earlier partitions plus its position in its
 own partition.  Those counts come from a small aggregate (one row per
-partition and group), so only the few rows at the needed ranks are looked
-up again.  The ranked rows are checkpointed so both passes agree.
-Quantiles interpolate linearly between the two ranks around
-``p * (n - 1)``, the same rule and arithmetic as ``percentile``.
+partition and group).  Quantiles interpolate linearly between the two ranks
+around ``p * (n - 1)``, the same rule and arithmetic as ``percentile``.
 """
 
 from __future__ import annotations
@@ -20,34 +18,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backcast.session import checkpoint_dir
+from backcast.session import saved
 
 
-def exact_quantiles(
+def group_statistics(
     values: DataFrame,
     keys: Sequence[str],
     x: str,
     probs: Sequence[float],
-    names: Sequence[str] | None = None,
+    names: Sequence[str],
     tiebreak: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per group of ``keys`` with the exact ``probs`` quantiles of
-    ``x`` (NULL values ignored), in columns ``names`` (default ``q0``,
-    ``q1``, ...).
+    """One row per group of ``keys`` with ``n``, ``mean_value`` and the exact
+    ``probs`` quantiles of ``x`` (NULL values ignored) in columns ``names``.
 
     ``tiebreak`` names columns that tell rows with equal values apart (by
     default every column of ``values``), so runs of equal values spread over
-    tasks too.
+    tasks too.  ``values`` is read twice, to sample its ranges and to sort it.
     """
     keys = list(keys)
-    names = list(names or [f"q{i}" for i in range(len(probs))])
-    spark = values.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    parts = max(1, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     tie = F.xxhash64(*[F.col(c) for c in (tiebreak or values.columns)])
     v = values.where(F.col(x).isNotNull()).select(
         *keys, F.col(x).cast("double").alias("_x"), tie.alias("_tb")
     )
-    ranked = (
+    # Saved, so that counts and ranks see the same partitions and positions
+    # even if an executor is lost and a stage is computed again.
+    ordered = saved(
         v.repartitionByRange(parts, *keys, "_x", "_tb")
         .sortWithinPartitions(*keys, "_x", "_tb")
         .select(
@@ -58,72 +55,49 @@ def exact_quantiles(
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    # Both the block counts and the row look-up must see the same partitions
-    # and positions; a reliable checkpoint fixes them even if an executor is
-    # lost and a stage is recomputed.
-    checkpoint_dir(spark)
-    ranked = ranked.checkpoint(eager=True)
     per_group = Window.partitionBy(*keys)
     blocks = (
-        ranked.groupBy(*keys, "_pid")
+        ordered.groupBy(*keys, "_pid")
         .agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
         .select(
             *keys,
             "_pid",
-            "_c",
             "_first",
             (F.sum("_c").over(per_group.orderBy("_pid")) - F.col("_c")).alias("_off"),
             F.sum("_c").over(per_group).alias("_n"),
         )
     )
-    # Per group and quantile: the two ranks around p * (n - 1).
-    wanted = F.array(
-        *[
-            F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p"))
-            for i, p in enumerate(probs)
-        ]
-    )
-    pos = F.col("p") * (F.col("_n") - 1).cast("double")
-    targets = (
-        blocks.select(*keys, "_n")
-        .distinct()
-        .select(*keys, F.inline(wanted), "_n")
-        .select(*keys, "qi", pos.alias("pos"))
-        .select(
-            *keys,
-            "qi",
-            "pos",
-            F.floor("pos").cast("long").alias("lo"),
-            F.ceil("pos").cast("long").alias("hi"),
-        )
-    )
-    ends = targets.select(
-        *keys, "qi", F.explode(F.array(F.col("lo"), F.col("hi"))).alias("rank")
-    ).distinct()
-    located = (
-        ends.join(blocks, keys, "inner")
-        .where((F.col("rank") >= F.col("_off")) & (F.col("rank") < F.col("_off") + F.col("_c")))
-        .select(
-            *keys,
-            "qi",
-            "rank",
-            "_pid",
-            (F.col("_first") + F.col("rank") - F.col("_off")).alias("_id"),
-        )
-    )
-    picked = ranked.join(located, [*keys, "_pid", "_id"], "inner").select(
-        *keys, "qi", "rank", "_x"
-    )
-    lo_v = picked.select(*keys, "qi", F.col("rank").alias("lo"), F.col("_x").alias("lo_x"))
-    hi_v = picked.select(*keys, "qi", F.col("rank").alias("hi"), F.col("_x").alias("hi_x"))
-    value = F.when(F.col("hi") == F.col("lo"), F.col("lo_x")).otherwise(
-        (F.col("hi") - F.col("pos")) * F.col("lo_x") + (F.col("pos") - F.col("lo")) * F.col("hi_x")
-    )
-    each = (
-        targets.join(lo_v, [*keys, "qi", "lo"], "inner")
-        .join(hi_v, [*keys, "qi", "hi"], "inner")
-        .select(*keys, "qi", value.alias("q"))
-    )
-    return each.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(n) for i, n in enumerate(names)]
-    )
+    rank = F.col("_id") - F.col("_first") + F.col("_off")
+    ranked = ordered.join(blocks, [*keys, "_pid"]).select(*keys, "_x", "_n", rank.alias("_rank"))
+
+    def position(p: float, n):
+        return F.lit(float(p)) * (n - 1).cast("double")
+
+    ends = []
+    for i, p in enumerate(probs):
+        for side, nearest in (("lo", F.floor), ("hi", F.ceil)):
+            here = F.col("_rank") == nearest(position(p, F.col("_n")))
+            ends.append(F.max(F.when(here, F.col("_x"))).alias(f"_{side}{i}"))
+    found = ranked.groupBy(*keys).agg(F.max("_n").alias("n"), F.avg("_x").alias("mean_value"), *ends)
+
+    def quantile(i: int, p: float):
+        at, lo, hi = position(p, F.col("n")), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        between = (F.ceil(at) - at) * lo + (at - F.floor(at)) * hi
+        return F.when(F.floor(at) == F.ceil(at), lo).otherwise(between)
+
+    quantiles = [quantile(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names, strict=True))]
+    return found.select(*keys, "n", "mean_value", *quantiles)
+
+
+def exact_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    x: str,
+    probs: Sequence[float],
+    names: Sequence[str] | None = None,
+    tiebreak: Sequence[str] | None = None,
+) -> DataFrame:
+    """The quantiles of :func:`group_statistics` alone, named ``q0``, ``q1``,
+    ... by default."""
+    names = list(names or [f"q{i}" for i in range(len(probs))])
+    return group_statistics(values, keys, x, probs, names, tiebreak).select(*keys, *names)

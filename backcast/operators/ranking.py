@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from backcast.config import METRICS, MODEL_ORDER, PERCENT_METRICS, check_metric
 from backcast.functions.columns import tie_key
-from backcast.operators.quantiles import exact_quantiles
+from backcast.operators.quantiles import group_statistics
+from backcast.session import saved
 
 KEY = "merchant_id"
 
@@ -157,59 +158,54 @@ def quartile_stats(values: DataFrame, keys: list[str], x: str = "x") -> DataFram
     ``median``, ``q3`` and box-plot whiskers (furthest values within 1.5 IQR
     of the box, never inside it) and ``n_outliers``, the values beyond them.
 
-    Quartiles are exact (:func:`exact_quantiles`, no group gathered in one
-    task); ``n`` and the mean are partial aggregates; whiskers are a second
-    partial aggregate after joining the per-group fences back to the values.
+    Quartiles are exact, and no group is gathered in one task; whiskers are a
+    partial aggregate after joining the per-group box back to the values.
+    ``values`` is read several times, so callers save it first.
     """
-    counts = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("mean_value"),
-    )
-    quartiles = exact_quantiles(
-        values, keys, x, (0.25, 0.5, 0.75), names=("q1", "median", "q3")
-    )
-    q = counts.join(quartiles, keys, "inner").select(
-        *keys, "n", "mean_value", "q1", "median", "q3"
-    )
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select(
-        *keys,
-        (F.col("q1") - F.lit(1.5) * iqr).alias("_lo"),
-        (F.col("q3") + F.lit(1.5) * iqr).alias("_hi"),
-        F.col("q1").alias("_q1"),
-        F.col("q3").alias("_q3"),
-    )
-    inner = (
-        values.join(fences, keys, "inner")
+    box = group_statistics(values, keys, x, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col(x) < F.col("q1") - reach, F.col(x) > F.col("q3") + reach
+    stats = ["n", "mean_value", "q1", "median", "q3"]
+    return (
+        values.select(*keys, x)
+        .join(box, keys)
         .groupBy(*keys)
         .agg(
-            F.min(F.when(F.col(x) >= F.col("_lo"), F.col(x))).alias("_wl"),
-            F.max(F.when(F.col(x) <= F.col("_hi"), F.col(x))).alias("_wh"),
-            F.first("_q1").alias("_q1"),
-            F.first("_q3").alias("_q3"),
-            F.count(F.when((F.col(x) < F.col("_lo")) | (F.col(x) > F.col("_hi")), 1)).alias(
-                "n_outliers"
-            ),
+            *[F.first(c).alias(c) for c in stats],
+            F.min(F.when(~low, F.col(x))).alias("_low"),
+            F.max(F.when(~high, F.col(x))).alias("_high"),
+            F.count(F.when(low | high, 1)).alias("n_outliers"),
         )
         .select(
             *keys,
-            F.least("_wl", "_q1").alias("whisker_low"),
-            F.greatest("_wh", "_q3").alias("whisker_high"),
+            *stats,
+            F.least("_low", "q1").alias("whisker_low"),
+            F.greatest("_high", "q3").alias("whisker_high"),
             "n_outliers",
         )
     )
-    return q.join(inner, keys, "inner")
 
 
 def error_distribution(leaderboard: DataFrame, metric: str = "MAPE") -> DataFrame:
     """Box statistics of ``metric`` across merchants, per model."""
     check_metric(metric)
     values = leaderboard.where(_usable(metric)).select("Model", KEY, F.col(metric).alias("x"))
-    return quartile_stats(values, ["Model"]).select(
+    return quartile_stats(saved(values), ["Model"]).select(
         "Model", "n", "mean_value", "q1", "median", "q3", "whisker_low", "whisker_high"
     )
 
 
+def model_report(leaderboard: DataFrame, metric: str = "MAPE") -> DataFrame:
+    """One row per model: its rank and mean ``metric`` with a label, its gain
+    over Seasonal Naive, and the box statistics of ``metric`` across merchants.
+    A model without a usable score keeps its row, with NULL statistics."""
+    summary = model_summary(leaderboard, metric)
+    gain = baseline_improvement(summary).select("Model", "improvement_pct")
+    box = error_distribution(leaderboard, metric).drop("mean_value")
+    out = summary.join(gain, "Model").join(box, "Model", "left")
+    return out.withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+
+
 def merchant_vertical(prepared: DataFrame) -> DataFrame:
     """Each merchant's most frequent vertical (trimmed, lower-cased), ties to
     the alphabetically first; NULL values are ignored.  Counting happens per

@@ -32,6 +32,9 @@ M = 12
 #: which have no finite value at 1.
 UNIT_ROOT_GAP = 1e-5
 
+#: Steps taken from every start before the best is chosen.
+TRIAL_STEPS = 20
+
 STARTS = [
     (0.0, 0.0, 0.0, 0.0),
     (0.5, -0.5, 0.0, 0.0),
@@ -113,16 +116,18 @@ def fit_sarima(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = M):
     """
     B = len(Y)
     W, n = differenced(Y, m), T - m - 1
-    best_P = np.zeros((B, 4))
-    best_s = np.full(B, np.inf)
-    for start in STARTS:
-        P, s = _lm(
-            W, n, np.tile(np.array(start), (B, 1)), iters=60, resid=likelihood_errors, bounded=0,
-            lam0=1e-2, fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q), rtol=1e-8, patience=6,
+
+    def refine(W, n, P, iters):
+        return _lm(
+            W, n, P, iters=iters, resid=likelihood_errors, bounded=0, lam0=1e-2,
+            fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q), rtol=1e-8, patience=6,
         )
-        better = s < best_s
-        best_P[better] = P[better]
-        best_s = np.where(better, s, best_s)
+
+    # A few steps from every start show which one to follow to the end.
+    starts = len(STARTS)
+    P, s = refine(np.tile(W, (starts, 1)), np.tile(n, starts), np.repeat(np.array(STARTS), B, axis=0), TRIAL_STEPS)
+    best = np.nan_to_num(s, nan=np.inf).reshape(starts, B).argmin(axis=0)
+    best_P, best_s = refine(W, n, P.reshape(starts, B, 4)[best, np.arange(B)], 60)
     best_P = within_unit_circle(best_P)
     rows = np.arange(B)
     with np.errstate(all="ignore"):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from backcast.config import METRICS, check_metric
 from backcast.functions.columns import clean_double
 from backcast.operators.ranking import display_label, quartile_stats
+from backcast.session import saved
 
 KEY = "merchant_id"
 SCORE_COLUMNS = ["run_id", "scored_at", KEY, "Model", *METRICS]
@@ -44,7 +45,7 @@ def metric_values(scores: DataFrame, metric: str) -> DataFrame:
 
 def leaderboard_report(scores: DataFrame, metric: str = "MAPE") -> DataFrame:
     """Per run and model: mean, quartiles, whiskers, outlier count and label."""
-    stats = quartile_stats(metric_values(scores, metric), ["run_id", "Model"])
+    stats = quartile_stats(saved(metric_values(scores, metric)), ["run_id", "Model"])
     return stats.select(
         "run_id",
         "Model",
@@ -62,7 +63,7 @@ def leaderboard_report(scores: DataFrame, metric: str = "MAPE") -> DataFrame:
 
 def error_outliers(scores: DataFrame, metric: str = "MAPE") -> DataFrame:
     """Saved scores beyond their run's and model's whiskers."""
-    values = metric_values(scores, metric)
+    values = saved(metric_values(scores, metric))
     fences = quartile_stats(values, ["run_id", "Model"]).select(
         "run_id", "Model", "whisker_low", "whisker_high"
     )
@@ -126,13 +127,16 @@ def latest_saved_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-ISSUES = ["null_merchant", "failed", "sentinel", "smape_range", "rmse_below_mae", "negative"]
+#: Extra copies of one saved row that a single array stands for.
+COPIES = 10_000
 
 
 def score_issues(scores: DataFrame) -> DataFrame:
-    """One row per saved row and issue it has; exact repeats carry the issues
-    of their first copy and add one ``repeated`` row per extra copy."""
-    rows = scores.groupBy(*SCORE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    """One row per saved row and issue it has, and one ``repeated`` row per
+    extra copy of an exact repeat.
+
+    Issues of single rows need no shuffle; only repeats are counted.
+    """
     m = {k: F.col(k) for k in METRICS}
     ok = {k: _usable(v) for k, v in m.items()}
     checks = {
@@ -146,16 +150,12 @@ def score_issues(scores: DataFrame) -> DataFrame:
         | (ok["RMSE"] & (m["RMSE"] < 0))
         | (ok["MASE"] & (m["MASE"] < 0)),
     }
-    found = F.array(
-        *[
-            F.when(cond, F.array_repeat(F.lit(name), F.col("_c").cast("int")))
-            for name, cond in checks.items()
-        ],
-        F.when(
-            F.col("_c") > 1, F.array_repeat(F.lit("repeated"), (F.col("_c") - 1).cast("int"))
-        ),
-    )
-    issues = F.flatten(F.filter(found, lambda a: a.isNotNull()))
-    return rows.select(
-        "run_id", "scored_at", KEY, "Model", F.explode(issues).alias("issue")
-    )
+    row = ["run_id", "scored_at", KEY, "Model"]
+    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
+    single = scores.select(*row, F.explode(found).alias("issue"))
+    extra = scores.groupBy(*SCORE_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("_extra")).where("_extra > 0")
+    # In two steps, so that no array grows with the number of copies.
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_extra") - 1, F.lit(COPIES).cast("long"))
+    parts = extra.select(*row, "_extra", F.explode(starts).alias("_start"))
+    copies = F.least(F.col("_extra") - F.col("_start"), F.lit(COPIES)).cast("int")
+    return single.union(parts.select(*row, F.explode(F.array_repeat(F.lit("repeated"), copies))))
