@@ -1,10 +1,9 @@
-"""Column expressions: calendar helpers, null handling and error metrics."""
+"""Column expressions: calendar helpers and null handling."""
 
 from backcast.functions.columns import (
     clean_double,
     month_start,
     months_apart,
 )
-from backcast.functions.metrics import metric_aggs
 
-__all__ = ["clean_double", "metric_aggs", "month_start", "months_apart"]
+__all__ = ["clean_double", "month_start", "months_apart"]

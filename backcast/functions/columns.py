@@ -27,12 +27,6 @@ def months_apart(later: str | Column, earlier: str | Column) -> Column:
     ).cast("int")
 
 
-def finite(col: str | Column) -> Column:
-    """True when a double is neither NULL, NaN nor infinite."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
 def tie_key(col: str | Column) -> Column:
     """A double rounded to 12 significant digits, for ordering candidates.
 

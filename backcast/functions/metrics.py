@@ -1,11 +1,4 @@
-"""The five error metrics as aggregate expressions over (actual, forecast) pairs.
-
-Each metric is NULL when any pair in the group is missing, so a model is never
-scored on part of its horizon.  MAPE clips the *signed* actual at ``EPS``: a
-zero or negative actual gives a huge but finite error, as in the published
-definition.  The MASE scale is a per-series constant column joined in before
-the aggregation.
-"""
+"""The scale of the mean absolute scaled error."""
 
 from __future__ import annotations
 
@@ -15,58 +8,6 @@ from pyspark.sql import functions as F
 from backcast.config import EPS
 
 
-def _guard(value: Column, y: Column, f: Column) -> Column:
-    complete = F.count(F.lit(1)) == F.count(F.when(y.isNotNull() & f.isNotNull(), 1))
-    return F.when(complete, value)
-
-
-def mape(y: Column, f: Column) -> Column:
-    return _guard(
-        F.lit(100.0) * F.avg(F.abs((y - f) / F.greatest(y, F.lit(EPS)))), y, f
-    )
-
-
-def smape(y: Column, f: Column) -> Column:
-    return _guard(
-        F.lit(100.0)
-        * F.avg(
-            F.lit(2.0) * F.abs(f - y) / F.greatest(F.abs(y) + F.abs(f), F.lit(EPS))
-        ),
-        y,
-        f,
-    )
-
-
-def mae(y: Column, f: Column) -> Column:
-    return _guard(F.avg(F.abs(y - f)), y, f)
-
-
-def rmse(y: Column, f: Column) -> Column:
-    return _guard(F.sqrt(F.avg((y - f) * (y - f))), y, f)
-
-
-def mase(y: Column, f: Column, scale: Column) -> Column:
-    return _guard(F.avg(F.abs(y - f)) / F.first(scale), y, f)
-
-
-def metric_aggs(
-    y: str = "actual", f: str = "forecast", scale: str | None = "scale"
-) -> list[Column]:
-    """Aggregates named MAPE, sMAPE, MAE, RMSE, MASE for a ``groupBy``."""
-    yc, fc = F.col(y), F.col(f)
-    out = [
-        mape(yc, fc).alias("MAPE"),
-        smape(yc, fc).alias("sMAPE"),
-        mae(yc, fc).alias("MAE"),
-        rmse(yc, fc).alias("RMSE"),
-    ]
-    if scale is None:
-        out.append(F.lit(None).cast("double").alias("MASE"))
-    else:
-        out.append(mase(yc, fc, F.col(scale)).alias("MASE"))
-    return out
-
-
 def mase_scale_expr(d: Column) -> Column:
     """The MASE denominator: ``d``, or ``EPS`` when it is NULL, NaN or zero."""
     return F.when(d.isNull() | F.isnan(d) | (d == 0), F.lit(EPS)).otherwise(d)

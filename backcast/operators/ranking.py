@@ -195,15 +195,27 @@ def error_distribution(leaderboard: DataFrame, metric: str = "MAPE") -> DataFram
     )
 
 
-def model_report(leaderboard: DataFrame, metric: str = "MAPE") -> DataFrame:
-    """One row per model: its rank and mean ``metric`` with a label, its gain
-    over Seasonal Naive, and the box statistics of ``metric`` across merchants.
-    A model without a usable score keeps its row, with NULL statistics."""
-    summary = model_summary(leaderboard, metric)
-    gain = baseline_improvement(summary).select("Model", "improvement_pct")
-    box = error_distribution(leaderboard, metric).drop("mean_value")
-    out = summary.join(gain, "Model").join(box, "Model", "left")
-    return out.withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+def model_report(
+    leaderboard: DataFrame, metric: str = "MAPE", baseline: str = "Seasonal Naive"
+) -> DataFrame:
+    """One row per model that has scores: box statistics of ``metric`` across
+    merchants, the gain of its mean over that of ``baseline`` in percent (NULL
+    if that is 0), its rank by the mean (ties by ``model_order``) and a label."""
+    check_metric(metric)
+    values = leaderboard.where(_usable(metric)).select(
+        "Model", "model_order", KEY, F.col(metric).alias("x")
+    )
+    stats = quartile_stats(saved(values), ["Model", "model_order"])
+    # One row per model: global windows over a handful of rows.
+    mean = F.col("mean_value")
+    base = F.max(F.when(F.col("Model") == baseline, mean)).over(Window.partitionBy())
+    by_mean = Window.orderBy(tie_key("mean_value"), "model_order")
+    return stats.select(
+        "Model", "n", "mean_value", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers",
+        F.when(base != 0, 100.0 * (base - mean) / base).alias("improvement_pct"),
+        F.row_number().over(by_mean).alias("rank"),
+        display_label(mean, metric).alias("label"),
+    )
 
 
 def merchant_vertical(prepared: DataFrame) -> DataFrame:

@@ -134,11 +134,10 @@ def _forecast_points(model: str, arr, steps):
     )
 
 
-def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
-    """Training history, holdout actuals and every baseline forecast of each
-    clean merchant on one time axis, with the best model's rows marked."""
-    series = holdout_series(load_panel(spark, folder))
-    models = baseline_models()
+def overlay(series: DataFrame, models: dict) -> DataFrame:
+    """Training history, holdout actuals and the forecasts of ``models`` (arrays
+    by label) of each series row on one time axis, with the rows of the model
+    with the lowest MAPE marked."""
     s = series.withColumn("_best", _best_label(models))
     train = F.transform(
         F.sequence(F.lit(1), F.col("n_train")),
@@ -171,6 +170,11 @@ def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def forecast_overlay(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart table of each clean merchant with every baseline forecast."""
+    return overlay(holdout_series(load_panel(spark, folder)), baseline_models())
+
+
 def backtest_revised_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline backtest on the latest delivered version of each merchant
     month, so merchants whose months were only re-sent are scored."""

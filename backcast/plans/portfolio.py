@@ -24,6 +24,7 @@ from backcast.operators.prepare import filter_series, prepare_panel, series_stat
 from backcast.operators.scoring import _clean_array, long_forecasts, score_models
 from backcast.plans.common import baseline_models, load_panel
 from backcast.plans.models import design_series
+from backcast.plans.outputs import overlay
 from backcast.session import checkpoint_dir, folder_tag, output_path
 from backcast.sources.schemas import BEST_MODEL_SCHEMA, LEADERBOARD_SCHEMA
 from backcast.sources.sinks import read_table, write_table
@@ -169,6 +170,25 @@ def portfolio_best_models(spark: SparkSession, folder: str, metric: str = "MAPE"
     return _portfolio(spark, folder, "portfolio_best_models", metric)["best_models"]
 
 
+def portfolio_report(spark: SparkSession, folder: str, metric: str = "MAPE") -> DataFrame:
+    """The nine models compared across all kept merchants: mean ``metric``, its
+    spread and outliers, and the gain over Seasonal Naive."""
+    return ranking.model_report(_portfolio(spark, folder, "portfolio_report")["leaderboard"], metric)
+
+
+def portfolio_overlay(
+    spark: SparkSession, folder: str, merchant_id: str | None = None
+) -> DataFrame:
+    """Chart table of one merchant, or of all: training history, holdout actuals
+    and the forecasts of eight models, with the best model's rows marked.
+    Merchants with a fit that is not finite have no rows."""
+    panel = load_panel(spark, folder)
+    if merchant_id is not None:
+        panel = filter_series(panel, merchant_id)
+    fitted = fitted_series(spark, panel, SERIES_MODELS)
+    return overlay(fitted.where("kept"), _model_map(SERIES_MODELS))
+
+
 # ------------------------------------------------------- single series ----
 
 

@@ -44,8 +44,3 @@ def read_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 def read_sheets(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Saved wide forecast sheets of single-merchant runs."""
     return _read(spark, SHEETS_SCHEMA, path, fmt)
-
-
-def read_merchants(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The merchant directory."""
-    return _read(spark, MERCHANTS_SCHEMA, path, fmt)
