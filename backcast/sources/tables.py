@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from backcast.sources.schemas import (
-    MERCHANTS_SCHEMA,
     PANEL_SCHEMA,
     SCORES_SCHEMA,
     SHEETS_SCHEMA,
