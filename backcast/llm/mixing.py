@@ -79,12 +79,16 @@ def mix_sources(
     block: int = 64,
     shard_docs: int = 20_000,
     seed: int = 17,
+    whole: bool = False,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``taken`` to every row.
 
     ``taken`` counts the words that the mix takes of the document: whole passes
     over its shard, plus its part of the blocks picked from one more pass, so at
-    most ``repeats`` times its size.  Sources may be NULL and form one source.
+    most ``repeats`` times its size.  With ``whole`` the last pass takes whole
+    documents in seeded order until the shard has given its words, so ``taken``
+    is a multiple of ``size`` and a shard gives less than one document too much.
+    Sources may be NULL and form one source.
     Documents of size 0 give nothing.  Equal rows are told apart only by their
     place, so reruns give equal results.  ``docs`` needs ``doc_id``, ``source``
     and its words as ``size``, or else ``text`` to count them in (0 for NULL).
@@ -137,7 +141,11 @@ def mix_sources(
         i = F.floor(position / block)
         return picked(i) * block + (picked(i + 1) - picked(i)) * (position - i * block)
 
-    taken = F.col("_passes") * F.col("size") + words(F.col("_end")) - words(F.col("_start"))
+    if whole:
+        last = F.when(F.col("_start") < F.col("_rest"), F.col("size")).otherwise(0)
+    else:
+        last = words(F.col("_end")) - words(F.col("_start"))
+    taken = F.col("_passes") * F.col("size") + last
     rows = rows.withColumn("taken", F.coalesce(taken, F.lit(0)).cast("long"))
     return rows.select(*[c for c in docs.columns if c not in made], *made)
 

@@ -60,17 +60,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words of each document as the mix takes: whole copies, then a
-    last one cut after the words that are left."""
-    mixed = mix_sources(docs.drop("size")).where("taken > 0")
-    copies = F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))
-    mixed = mixed.withColumn("_copy", F.explode(copies))
-    words = F.least(F.col("size"), F.col("taken") - F.col("_copy") * F.col("size")).cast("int")
-    spaced = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(words == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(spaced, F.lit(1), words), ""))
-    mixed = mixed.withColumn("text", text)
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return mixed.withColumn("n_chars", length).select(*docs.columns)
+    """Whole documents, each as many times as the mix takes it."""
+    mixed = mix_sources(docs.drop("size"), whole=True).where("taken > 0")
+    copies = F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))
+    return mixed.withColumn("_copy", F.explode(copies)).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
