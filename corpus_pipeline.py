@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backcast.llm.bpe_codec import encode_texts
-from backcast.llm.common import read_table
+from backcast.llm.common import read_table, saved
 from backcast.llm.mixing import mix_sources
 from backcast.llm.near_dedup import near_duplicates
 from backcast.llm.quality import fit_quality, quality_score
@@ -36,13 +36,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.where(quality_score(model) >= KEEP_SCORE)
 
 
+def _document_key() -> Column:
+    """A number that orders documents by ``doc_id``, NULL last, and differs
+    between different texts of one ``doc_id``."""
+    number = F.coalesce(F.col("doc_id"), F.lit(2**63 - 1)).cast("decimal(19,0)")
+    text = F.pmod(F.xxhash64("text"), F.lit(2**62))
+    return (number * F.lit(2**62).cast("decimal(19,0)") + text).cast("decimal(38,0)")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest ``doc_id``.
+    """One row of each group of near-duplicates: that with the smallest ``doc_id``.
 
-    Documents without words or without a ``doc_id`` stay.
+    Rows with the same ``doc_id`` or none are told apart by their text, and of
+    rows that repeat both one stays.  Documents without words all stay.
     """
-    gone = near_duplicates(docs, SIMILARITY).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", _document_key())
+    found = near_duplicates(keyed, SIMILARITY, key="_key").where("n_shingles > 0")
+    found = found.groupBy("_key").agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    found = saved(found.where("NOT _kept OR _rows > 1"))
+    single = keyed.join(found, "_key", "left_anti").select(*docs.columns)
+    repeated = keyed.join(found.where("_kept"), "_key", "left_semi")
+    one = repeated.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
+    return single.union(one.select("_row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
