@@ -231,7 +231,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
             yield pd.DataFrame(rows, columns=["gram", "around", "n", "lead", "before", "bytes", "crowded"])
 
     schema = "gram long, around long, n long, lead binary, before long, bytes binary, crowded boolean"
-    suffixes = slim.join(wanted, "text_key").select("text", "wanted").mapInPandas(cut, schema)
+    # one copy of each text is enough, since ``n`` counts the places in all of them
+    texts = slim.dropDuplicates(["text_key"])
+    suffixes = texts.join(wanted, "text_key").select("text", "wanted").mapInPandas(cut, schema)
     if kinds.where("crowded").limit(1).count():
         suffixes = saved(suffixes)
         windows = _count_windows(suffixes.where("crowded"), length)
@@ -241,7 +243,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for bucket in _whole_leads(frames):
-            bucket = bucket.drop_duplicates(["gram", "around"], ignore_index=True)
+            bucket = bucket.reset_index(drop=True)
             row, first, last = repeated_windows(bucket["bytes"].tolist(), bucket["before"].to_numpy(), length)
             named = bucket[["gram", "around", "n"]].iloc[row].reset_index(drop=True)
             yield named.assign(low=first, high=last)[named["n"] == 1].drop(columns="n")
@@ -302,10 +304,9 @@ def _count_windows(suffixes: DataFrame, length: int) -> DataFrame:
                 at = np.arange(len(window))
                 yield pd.DataFrame({"gram": gram, "around": around, "low": at, "to": before - at, "window": window})
 
-    one = suffixes.dropDuplicates(["gram", "around"])
-    windows = one.mapInPandas(spread, "gram long, around long, low long, to long, window long")
+    windows = suffixes.mapInPandas(spread, "gram long, around long, low long, to long, window long")
     often = windows.groupBy("gram", "to", "window").count().where("count > 1").drop("count")
-    single = windows.join(one.where("n = 1").select("gram", "around"), ["gram", "around"], "left_semi")
+    single = windows.join(suffixes.where("n = 1").select("gram", "around"), ["gram", "around"], "left_semi")
     return single.join(often, ["gram", "to", "window"]).select("gram", "around", "low", F.col("low").alias("high"))
 
 

@@ -64,6 +64,23 @@ def test_repeats_match_brute_force(spark, monkeypatch, crowded):
         assert len((r.text or "").encode()) - len(r.kept) == sum(s.end - s.start for s in r.spans)
 
 
+def test_copies_are_sorted_once(spark, monkeypatch):
+    """However many copies a text has, each of its surroundings is compared once."""
+    whole_leads = suffix_dedup._whole_leads
+
+    def checked(frames):
+        for bucket in whole_leads(frames):
+            assert not bucket.duplicated(["gram", "around"]).any()
+            yield bucket
+
+    monkeypatch.setattr(suffix_dedup, "_whole_leads", checked)
+    text = _corpus(3)[30][1]
+    texts = [text] * 50 + ["start " + text[200:500] + " end"]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, length=60).collect()}
+    assert got == dict(enumerate(_repeated(texts, 60)))
+
+
 def test_repeats_of_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
