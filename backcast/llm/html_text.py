@@ -2,9 +2,10 @@
 
 Every block-level element of a page is hashed with all it contains.  Spark
 counts in how many different main texts of a host each such subtree occurs, and
-subtrees that recur across many are template and are deleted.  Of what is left,
-the text inside the page's article (or main) element is kept, without menus,
-forms, adverts, notices and reader comments.
+subtrees that recur across a good part of them are template and are deleted.  Of
+what is left, the text inside the page's article (or main) element is kept,
+without menus, forms, adverts, notices and reader comments.  What stands in an
+article is never template, however often it recurs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backcast.llm.common import read_table, text_chunks
+from backcast.llm.common import read_table, saved, text_chunks
 
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
@@ -30,12 +31,16 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is no part of an article.
 UNREAD = frozenset("nav aside footer form button select menu dialog head".split())
-#: Words in a class or id that mark something other than the article.
+#: Names in a class, id or role that mark something other than the article.
 MARKS = frozenset(
     "ad ads advert adverts advertisement sponsored promo banner sidebar cookie cookies consent notice "
     "comment comments respond nav navbar navigation menu breadcrumb breadcrumbs footer newsletter "
     "subscribe share sharing social related popup modal".split()
 )
+#: Those that say what an article element is; others may name its topic.
+KINDS = frozenset("ad ads advert adverts advertisement sponsored comment comments".split())
+#: Names of reader comments, whose articles are never the page's own.
+REPLIES = frozenset("comment comments respond".split())
 #: Start tags that end an open element of the second set.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}}
@@ -48,23 +53,27 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_WORD = re.compile(r"[a-z]+")
 
 
 def _marks(attributes: str) -> set[str]:
-    found = " ".join("".join(groups) for groups in _NAMES.findall(attributes)).lower()
-    return set(_WORD.findall(found))
+    return set(" ".join("".join(groups) for groups in _NAMES.findall(attributes)).lower().split())
 
 
 class Page:
-    """Blocks of text of one page, and the subtrees around each."""
+    """Blocks of text of one page, and the subtrees around each.
 
-    def __init__(self, html: str):
+    Elements that start at one of ``spared`` are read whatever their name.
+    """
+
+    def __init__(self, html: str, spared: frozenset[int] = frozenset()):
         self.html = html
+        self.spared = spared
+        self.holders: set[int] = set()  # starts of the elements around each unread article
         self.nodes: list[list[int]] = []  # start and end of each element in the source
         self.main: list[int] = []
         self.blocks: list[tuple[str, list[int], int, bool]] = []
         self._open: list[tuple[str, int, int, bool]] = []  # name, node, main rank, unread
+        self._replies: set[int] = set()  # nodes of reader comments
         self._text: list[str] = []
         self._read()
 
@@ -97,8 +106,16 @@ class Page:
             return
         _, _, rank, unread = self._open[-1] if self._open else ("", 0, 0, False)
         marks = _marks(attributes) if attributes else set()
-        unread = unread or name in UNREAD or (name != "body" and not marks.isdisjoint(MARKS))
-        unread = unread or (rank == 0 and (name == "header" or "header" in marks))
+        if not marks.isdisjoint(REPLIES) and name not in ("html", "body"):
+            self._replies.add(len(self.nodes))
+        if at not in self.spared:
+            named = KINDS if name == "article" and rank < 2 else MARKS
+            unread = unread or name in UNREAD or (name not in ("html", "body") and not marks.isdisjoint(named))
+            unread = unread or (rank == 0 and (name == "header" or "header" in marks))
+        if unread and name in ("article", "main"):
+            around = [entry[1] for entry in self._open] + [len(self.nodes)]
+            if self._replies.isdisjoint(around):
+                self.holders.update([self.nodes[n][0] for n in around[:-1]] + [at])
         if not unread:
             rank = max(rank, 2 if name == "article" else int(name == "main" or "main" in marks))
         if rank == 2 and name == "article":
@@ -128,15 +145,19 @@ class Page:
     def _hash(self, start: int, end: int) -> int:
         return xxhash.xxh64_intdigest(self.html[start:end]) - 2**63
 
+    def main_text(self) -> tuple[int, list[tuple[str, list[int], int, bool]]]:
+        """Rank of the main text (2 in an article, 1 in a main element) and its blocks."""
+        rank = max((b[2] for b in self.blocks if not b[3]), default=0)
+        return rank, [b for b in self.blocks if b[2] == rank and not b[3]]
+
     def result(self) -> tuple[int, list[dict]]:
         """Hash of the main text, and every block with the subtrees around it.
 
         Elements that hold the article are no template, so they are left out.
-        So are single paragraphs and headings of the article: a passage that
-        many articles quote is text.
+        So is all that the article holds, and single paragraphs and headings of
+        a main element: a passage that many articles quote is text.
         """
-        rank = max((b[2] for b in self.blocks if not b[3]), default=0)
-        kept = [b for b in self.blocks if b[2] == rank and not b[3]]
+        rank, kept = self.main_text()
         body = xxhash.xxh64_intdigest("\n".join(b[0] for b in kept)) - 2**63
         around = {node for b in kept for node in b[1]} if rank == 0 else set()
         for start in self.main:
@@ -146,7 +167,9 @@ class Page:
         out = []
         for text, nodes, own, unread in self.blocks:
             trees = [n for n in nodes if n not in around or (rank == 0 and n == nodes[-1])]
-            if own == rank and rank > 0 and not unread:
+            if own == rank == 2 and not unread:
+                trees = []
+            elif own == rank == 1 and not unread:
                 trees = [n for n in trees if self.html[self.nodes[n][0] + 1] not in "pPhH"]
             for n in trees:
                 if n not in hashes:
@@ -155,23 +178,38 @@ class Page:
         return body, out
 
 
+def read_page(html: str) -> Page:
+    """The page, with elements read in spite of their names if they hold its article.
+
+    They do if there is no other article, and less text outside them.
+    """
+    page = Page(html)
+    rank, kept = page.main_text()
+    if rank < 2 and page.holders:
+        other = Page(html, frozenset(page.holders))
+        if sum(len(b[0]) for b in other.main_text()[1]) > sum(len(b[0]) for b in kept):
+            return other
+    return page
+
+
 def _host(url: str) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][^:/]*://(?:[^/?#]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def extract_text(pages: DataFrame, many: int = 5) -> DataFrame:
+def extract_text(pages: DataFrame, many: int = 5, share: float = 0.3) -> DataFrame:
     """One row per page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
     Blocks of text stand in page order, one to a line, with white space inside a
     block turned into one blank.  A subtree is template if it occurs around at
-    least ``many`` different main texts of the same host.  A NULL or empty page
+    least ``many`` different main texts of the same host, and around at least
+    ``share`` of all that the host has.  A NULL or empty page
     has an empty text; pages with a NULL url count as one host.  Repeated rows
     are kept, and count once as template.  Other columns are ignored.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in text_chunks(frames, "html"):
-            frame["body"], frame["blocks"] = zip(*(Page(h).result() for h in frame.pop("html")), strict=True)
+            frame["body"], frame["blocks"] = zip(*(read_page(h).result() for h in frame.pop("html")), strict=True)
             yield frame
 
     slim = pages.select("page_id", "url", "html", _host("url").alias("host"))
@@ -180,10 +218,14 @@ def extract_text(pages: DataFrame, many: int = 5) -> DataFrame:
     blocks = "array<struct<text: string, trees: array<bigint>, main: boolean>>"
     parsed = slim.mapInPandas(run, f"{kinds}, body bigint, blocks {blocks}")
 
-    trees = F.array_distinct(F.flatten("blocks.trees"))
+    # a NULL subtree on every page counts the main texts of the host
+    trees = F.array_append(F.array_distinct(F.flatten("blocks.trees")), F.lit(None).cast("long"))
     seen = parsed.select("host", "page", "body", F.explode(trees).alias("tree"))
     found_in = seen.select("host", "tree", "body").distinct().groupBy("host", "tree").count()
-    template = found_in.where(F.col("count") >= many).select("host", "tree")
+    often = saved(found_in.where(F.col("count") >= many))
+    texts = often.where("tree IS NULL").select("host", F.col("count").alias("texts"))
+    template = often.where("tree IS NOT NULL").join(texts, "host").where(F.col("count") >= share * F.col("texts"))
+    template = template.select("host", "tree")
     gone = seen.join(template, ["host", "tree"]).groupBy("page").agg(F.collect_set("tree").alias("gone"))
     main = F.filter("blocks", lambda b: b["main"])  # all that is shuffled to the join
     kept = parsed.select("page_id", "url", "page", main["text"].alias("texts"), main["trees"].alias("trees"))

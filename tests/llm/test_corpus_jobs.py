@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backcast.llm import fingerprints as fp
-from backcast.llm.html_text import extract_text
+from backcast.llm.html_text import extract_text, read_page
 from backcast.llm.licenses import scan_licenses
 from backcast.llm.mixing import apportion, mix_sources
 from backcast.llm.quality import score_quality
@@ -108,6 +108,33 @@ def test_page_text(spark):
     assert extract_text(pages.where("false")).count() == 0
 
 
+def test_page_text_keeps_what_articles_share(spark):
+    """Invented pages: list items, cells and quotations that many articles of a site have."""
+    shared = "<ul><li>Salt</li></ul><table><tr><td>10 g</td></tr></table><blockquote>Well said</blockquote>"
+    rows = [(i, "http://a.example", _page(f"<article><p>Dish {i}</p>{shared}</article>")) for i in range(8)]
+    rows += [(100 + i, "http://b.example", _page("<ul><li>Home</li></ul>" + "<ul><li>Salt</li></ul>" * (i < 6)
+                                                 + f"<div>Dish {i}</div>")) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert found == {i: f"Dish {i}\nSalt\n10 g\nWell said" for i in range(8)} | {
+        100 + i: "Salt\n" * (i < 6) + f"Dish {i}" for i in range(40)
+    }
+
+
+@pytest.mark.parametrize("body, text", [
+    ("<div class='layout has-sidebar'><article><p>Story</p></article></div>", "Story"),
+    ("<article class='post category-social'><p>Story</p></article>", "Story"),
+    ("<article class='post social'><p>Story</p></article><div class='sidebar'>Side</div>", "Story"),
+    ("<p>Home</p><div class='page sidebar'><article><p>Story</p></article></div>", "Story"),
+    ("<form id='all'><article><p>Story</p></article></form>", "Story"),
+    ("<main><p>A story</p><div class='related'><article>Next</article></div></main>", "A story"),
+    ("<div><p>Story</p></div><div class='comments'><article>I liked it a lot</article></div>", "Story"),
+])
+def test_page_text_by_names(body, text):
+    """Only whole names mark what is no article, and not what holds the article."""
+    assert "\n".join(b[0] for b in read_page(_page(body)).main_text()[1]) == text
+
+
 def test_fingerprints_add_up(spark):
     rows = [("a b c\nsecond line\nthird", "third\na b c\nsecond line", "second line", "a b c\nthird")]
     df = spark.createDataFrame(rows, "whole string, moved string, part string, rest string")
