@@ -25,9 +25,10 @@ from backcast.llm.graph import components
 
 #: Words in a shingle.
 WORDS = 5
-#: Buckets of a signature and registers in a band.
+#: Buckets of a signature.
 BUCKETS = 256
-ROWS = 8
+#: Highest chance that two sets at the threshold share no band.
+MISSED = 1 / 25_000
 #: Mantissa bits of a register.
 MANTISSA = 10
 #: How far a register estimate may fall below the threshold before a pair is
@@ -105,6 +106,12 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return filled
 
 
+def band_rows(threshold: float) -> int:
+    """Registers in a band: the most by which few enough similar sets are missed."""
+    fits = [n for n in range(1, BUCKETS + 1) if (1 - threshold**n) ** (BUCKETS // n) <= MISSED]
+    return max(fits, default=1)
+
+
 def register_levels(counts: np.ndarray) -> np.ndarray:
     """For sets of the given sizes, how a register's count of leading zeros is spread.
 
@@ -163,6 +170,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id
     node, and all of them are kept or none.
     """
 
+    rows = band_rows(threshold)
+    n_bands = BUCKETS // rows
+
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in text_chunks(frames):
             shingles, counts = shingle_sets(frame["text"].tolist())
@@ -172,10 +182,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id
             twice = twice[np.concatenate([[0], np.cumsum(counts)])]
             bands: list = [None] * len(frame)
             registers = signatures(shingles, counts[some]) if some.any() else np.empty((0, BUCKETS), np.int32)
-            codes = np.zeros((len(registers), BUCKETS // ROWS), np.uint64)
-            for i in range(ROWS):
-                codes = _mix(codes * _SPREAD + registers[:, i::ROWS].astype(np.uint64))
-            codes += np.arange(BUCKETS // ROWS, dtype=np.uint64) * _SPREAD
+            codes = np.zeros((len(registers), n_bands), np.uint64)
+            for i in range(rows):
+                codes = _mix(codes * _SPREAD + registers[:, i : n_bands * rows : rows].astype(np.uint64))
+            codes += np.arange(n_bands, dtype=np.uint64) * _SPREAD
             for row, code in zip(np.flatnonzero(some), _signed(codes), strict=True):
                 bands[row] = code
             yield pd.DataFrame(

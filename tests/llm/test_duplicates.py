@@ -119,6 +119,16 @@ def test_near_duplicates_match_brute_force(spark, threshold):
     }
 
 
+def test_near_duplicates_at_the_threshold(spark):
+    """Of many pairs with a Jaccard index of just 0.8, none is missed."""
+    rows = []
+    for pair in range(1500):
+        words = [f"{pair}x{i}" for i in range(1004)]
+        rows += [(2 * pair, " ".join(words[:904])), (2 * pair + 1, " ".join(words[100:]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), 0.8)
+    assert found.where("kept").count() == 1500
+
+
 def test_near_duplicates_odd_keys(spark):
     """NULL keys are linked with nothing; repeated rows are one node."""
     text = "one two three four five six seven"
