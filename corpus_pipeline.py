@@ -28,10 +28,19 @@ KEEP_SCORE = 0.3
 SIMILARITY = 0.8
 #: Bytes from which a repeated passage is removed; about 50 short words.
 PASSAGE_BYTES = 240
+#: Most bytes of rows that a Python worker is handed at a time (a longer row comes alone).
+BATCH_BYTES = "8m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Bound what Python workers hold by size: Spark's default is a number of
+    rows, and 10,000 long texts take much more memory than short ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is high enough.  NULL texts score as empty ones."""
+    _bound_batches(spark)
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(model) >= KEEP_SCORE)
 
@@ -50,6 +59,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with the same ``doc_id`` or none are told apart by their text, and of
     rows that repeat both one stays.  Documents without words all stay.
     """
+    _bound_batches(spark)
     keyed = docs.withColumn("_key", _document_key())
     found = near_duplicates(keyed, SIMILARITY, key="_key").where("n_shingles > 0")
     found = found.groupBy("_key").agg(F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
@@ -66,6 +76,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that is cut in two goes as a whole, and a document of which
     nothing is left goes too.  Documents that were empty before stay.
     """
+    _bound_batches(spark)
     cut = F.size("spans") > 0
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     docs_cut = remove_repeats(docs, PASSAGE_BYTES).withColumn("text", F.when(cut, whole).otherwise(F.col("text")))
@@ -83,6 +94,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document: ``doc_id``, ``n_tokens``, ``ids``."""
+    _bound_batches(spark)
     return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), decode=False)
 
 
