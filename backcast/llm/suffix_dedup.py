@@ -249,12 +249,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, text: str = "text") -> Da
             yield named.assign(low=first, high=last)[named["n"] == 1].drop(columns="n")
         release_memory()
 
-    ranges = suffixes.select("gram", "around", "n", "lead", "before", "bytes").repartitionByRange("lead")
-    runs = ranges.sortWithinPartitions("lead").mapInPandas(compare, "gram long, around long, low long, high long")
+    # equal windows have the same gram, so a common opening is parted by the grams behind it
+    ranges = suffixes.select("gram", "around", "n", "lead", "before", "bytes").repartitionByRange("lead", "gram")
+    runs = ranges.sortWithinPartitions("lead", "gram").mapInPandas(compare, "gram long, around long, low long, high long")
     runs = runs.union(windows) if windows is not None else runs
 
     # surroundings that occur again are repeated as a whole, so runs are those of single ones
-    everything = repeated.join(kinds.where("n = 1").select("gram", "around"), ["gram", "around"], "left_anti")
+    singles = kinds.where("n = 1").select("gram", "around")
+    everything = repeated.where("mixed").join(singles, ["gram", "around"], "left_anti")
+    everything = everything.union(repeated.where("NOT mixed").select(*everything.columns))
     some = repeated.where("mixed").join(runs, ["gram", "around"])
     low = F.col("first") + F.col("low")
     some = some.select("text_key", low.alias("start"), (F.col("first") + F.col("high") + length).alias("end"))
@@ -276,14 +279,15 @@ def _merged(pieces):
 
 
 def _whole_leads(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Frames of about ``SORTED_ROWS`` ordered rows that never part equal leads."""
+    """Frames of about ``SORTED_ROWS`` ordered rows that never part equal leads of one gram."""
     kept: list[pd.DataFrame] = []
     for frame in frames:
         kept.append(frame)
         if sum(map(len, kept)) < SORTED_ROWS:
             continue
         rows = pd.concat(kept, ignore_index=True)
-        tail = int((rows["lead"] == rows["lead"].iloc[-1]).to_numpy().argmax())
+        last = rows.iloc[-1]
+        tail = int(((rows["lead"] == last["lead"]) & (rows["gram"] == last["gram"])).to_numpy().argmax())
         if tail:
             yield rows.iloc[:tail]
         kept = [rows.iloc[tail:]]
