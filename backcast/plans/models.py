@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from backcast.config import DRIVERS, HORIZON
 from backcast.operators import features
+from backcast.operators.boosted_trees import forecast_trees
 from backcast.operators.fitted import fit_models, model_columns
 from backcast.operators.prepare import clean_series, prepare_panel
 from backcast.operators.scoring import long_forecasts, score_models
@@ -97,6 +98,12 @@ def forecast_linear_regression(spark: SparkSession, folder: str) -> DataFrame:
     return fitted_forecasts(spark, folder, "Linear Regression")
 
 
+def forecast_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout forecasts of every clean merchant by one boosted-tree model that
+    learns from all merchants' promotions, marketing spend and macro index."""
+    return forecast_trees(clean_series(prepare_panel(load_panel(spark, folder)), HORIZON, (*DRIVERS, "seasonal_index")))
+
+
 def smoothing_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of SES, Holt and Holt-Winters on every clean series (Holt-
     Winters only where it applies)."""

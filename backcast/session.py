@@ -42,6 +42,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_once(df: DataFrame) -> DataFrame:
+    """:func:`saved`, for costly results such as model fits: writing a checkpoint
+    computes them a second time unless they are held while it is written."""
+    held = df.persist()
+    out = saved(held)
+    held.unpersist()
+    return out
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write tables when no target is given."""
     root = spark.conf.get("spark.backcast.output.dir", None)
