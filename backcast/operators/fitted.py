@@ -1,7 +1,8 @@
 """Fitted forecasters on Spark: SES, Holt, Holt-Winters, SARIMA and the
 driver regression.
 
-Series rows (one per clean merchant, values as arrays) are spread evenly over
+SES is fitted by Spark itself (see :mod:`backcast.operators.level_fit`).  For the
+others, series rows (one per clean merchant, values as arrays) are spread evenly over
 tasks and handed to NumPy fits in Arrow batches with ``mapInPandas``.  A batch is fitted as a whole (vectorised across series), so
 Python cost per series is small; each task only ever holds its own batch.
 The stage passes every input column through and adds one forecast array per
@@ -20,7 +21,8 @@ from pyspark.sql import types as T
 
 from backcast.config import HORIZON, SEASON
 from backcast.operators import regression_fit, sarima_fit, smoothing_fit
-from backcast.session import ship_package
+from backcast.operators.level_fit import add_level_fit
+from backcast.session import saved, ship_package
 
 KEY = "merchant_id"
 FITTED = ("SES", "Holt", "Holt-Winters", "SARIMA", "Linear Regression")
@@ -38,26 +40,26 @@ def fit_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
+def _seasonal(train: list[np.ndarray]) -> np.ndarray:
+    """Which series Holt-Winters applies to: two seasons of positive values."""
+    return np.array([len(y) >= 2 * SEASON and bool(np.all(y > 0)) for y in train], dtype=bool)
+
+
 def _fit_batch(pdf: pd.DataFrame, models: Sequence[str], horizon: int) -> pd.DataFrame:
     n_train = pdf["n_train"].to_numpy().astype(int)
     ys = [np.asarray(v, dtype=float) for v in pdf["ys"]]
     train = [y[:t] for y, t in zip(ys, n_train)]
     out = pdf.drop(columns=[c for c in ("X",) if c in pdf.columns])
     idx = np.arange(len(pdf))
-    if "SES" in models:
-        fc, _ = smoothing_fit.chunked(smoothing_fit.fit_ses, train, horizon)
-        out[forecast_column("SES")] = [list(f) for f in fc]
     if "Holt" in models:
-        fc, _ = smoothing_fit.chunked(smoothing_fit.fit_holt, train, horizon)
+        fc, *_ = smoothing_fit.chunked(smoothing_fit.fit_holt, train, horizon)
         out[forecast_column("Holt")] = [list(f) for f in fc]
     if "Holt-Winters" in models:
-        ok = np.array(
-            [len(y) >= 2 * SEASON and bool(np.all(y > 0)) for y in train], dtype=bool
-        )
+        ok = _seasonal(train)
         col: list = [None] * len(pdf)
         if ok.any():
             sel = [train[i] for i in idx[ok]]
-            fc, _ = smoothing_fit.chunked(smoothing_fit.fit_holt_winters, sel, horizon)
+            fc, *_ = smoothing_fit.chunked(smoothing_fit.fit_holt_winters, sel, horizon)
             for i, f in zip(idx[ok], fc):
                 col[i] = list(f)
         out[forecast_column("Holt-Winters")] = col
@@ -96,14 +98,14 @@ def fit_models(
     if unknown:
         raise ValueError(f"not fitted models: {sorted(unknown)}")
     keep = [f for f in series.schema.fields if f.name != "X"]
+    wanted = [m for m in models if m != "SES"]
     out_schema = T.StructType(
         keep
         + [
             T.StructField(forecast_column(m), T.ArrayType(T.DoubleType()))
-            for m in models
+            for m in wanted
         ]
     )
-    wanted = list(models)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -116,7 +118,60 @@ def fit_models(
     # clustered by merchant, and the small series shuffle would then be
     # coalesced into a few CPU-bound tasks), and tasks get equal series counts.
     spread = series.repartition(fit_parallelism(spark))
-    return spread.mapInPandas(run, out_schema)
+    fitted = spread.mapInPandas(run, out_schema) if wanted else spread.select(*out_schema.fieldNames())
+    if "SES" in models:
+        level = F.array_repeat(F.col("_ses")["level"], horizon)
+        fitted = add_level_fit(fitted, "_ses").withColumn(forecast_column("SES"), level).drop("_ses")
+    return fitted
+
+
+def smoothing_parameters(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """What SES, Holt and Holt-Winters were fitted with, one row per series and model.
+
+    ``alpha``, ``beta``, ``gamma`` are the weights, ``level_0``, ``trend_0`` and
+    ``season_0`` the states before the first month (the season's factors apply to
+    months 1 to 12) and ``sse`` the squared one-step errors of the training months,
+    0 if they are below 1e-9 of the squared revenue.  What a model lacks is NULL,
+    and Holt-Winters has rows only for series it applies to.
+    """
+    columns = "merchant_id string, Model string, alpha double, beta double, gamma double, " \
+        "level_0 double, trend_0 double, season_0 array<double>, sse double"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            train = [np.asarray(y, float)[:n] for y, n in zip(pdf["ys"], pdf["n_train"])]
+            if not train:
+                continue
+            _, sse, alpha, beta, level, trend = smoothing_fit.chunked(smoothing_fit.fit_holt, train, 1)
+            yield pd.DataFrame({
+                KEY: pdf[KEY], "Model": "Holt", "alpha": alpha, "beta": beta, "gamma": np.nan,
+                "level_0": level, "trend_0": trend, "season_0": None, "sse": sse,
+            })
+            ok = _seasonal(train)
+            if ok.any():
+                chosen = [train[i] for i in np.flatnonzero(ok)]
+                _, sse, P = smoothing_fit.chunked(smoothing_fit.fit_holt_winters, chosen, 1)
+                alpha, beta, gamma = smoothing_fit.hw_weights(P).T
+                yield pd.DataFrame({
+                    KEY: pdf[KEY][ok].to_numpy(), "Model": "Holt-Winters", "alpha": alpha, "beta": beta,
+                    "gamma": gamma, "level_0": P[:, 3], "trend_0": P[:, 4], "season_0": list(P[:, 5:]), "sse": sse,
+                })
+
+    ship_package(spark)
+    slim = saved(series.select(KEY, "n_train", "ys").repartition(fit_parallelism(spark)))
+    absent = F.lit(None).cast("double")
+    level = add_level_fit(slim, "fit").select(
+        KEY, F.lit("SES").alias("Model"), "fit.alpha", absent.alias("beta"), absent.alias("gamma"), "fit.level_0",
+        absent.alias("trend_0"), F.lit(None).cast("array<double>").alias("season_0"), "fit.sse",
+    )
+    found = level.union(slim.mapInPandas(run, columns))
+    train = F.slice("ys", F.lit(1), F.col("n_train"))
+    size = F.aggregate(train, F.lit(0.0), lambda total, y: total + y * y)
+    found = found.join(slim.select(KEY, size.alias("_size")), KEY)
+    exact = F.col("sse") < 1e-9 * F.col("_size")
+    return found.withColumns({
+        "gamma": F.when(F.col("Model") == "Holt-Winters", F.col("gamma")), "sse": F.when(exact, 0.0).otherwise(F.col("sse")),
+    }).drop("_size")
 
 
 def model_columns(models: Sequence[str]) -> dict:

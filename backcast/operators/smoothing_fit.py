@@ -9,9 +9,9 @@ Every fit minimises the sum of squared one-step training errors (SSE) over the
 smoothing weights *and* the initial states, with ``0 <= beta <= alpha <= 1``
 and ``0 <= gamma <= 1 - alpha``:
 
-* SES and Holt are affine in their initial states for fixed weights, so the
-  best initial states have a closed form.  A grid over the weights followed
-  by a shrinking pattern search gives the optimum.
+* Holt is affine in its initial states for fixed weights, so the best initial
+  states have a closed form.  A grid over the weights followed by a shrinking
+  pattern search gives the optimum.
 * For the shared weight grid of Holt the one-step residuals are a linear
   map of the data, built once per grid point from unit impulses and applied
   to every series with one matrix product.
@@ -40,64 +40,6 @@ def _pad(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out, lens
 
 
-# ---------------------------------------------------------------- SES ----
-
-
-def _ses_paths(Y, T, alpha, l0):
-    """Residuals of SES with level start ``l0``; Y (B,Tm), alpha/l0 (B,G)."""
-    B, Tm = Y.shape
-    lvl = l0.copy()
-    res = np.zeros((B, alpha.shape[1], Tm))
-    for t in range(Tm):
-        live = (t < T)[:, None]
-        y = Y[:, t : t + 1]
-        e = y - lvl
-        res[:, :, t] = np.where(live, e, 0.0)
-        lvl = np.where(live, lvl + alpha * e, lvl)
-    return res, lvl
-
-
-def _ses_sse(Y, T, alpha):
-    """SSE at the best initial level for each weight; also that level."""
-    base = np.repeat(Y[:, :1], alpha.shape[1], axis=1)
-    r, _ = _ses_paths(Y, T, alpha, base)
-    t_idx = np.arange(Y.shape[1])[None, None, :]
-    live = t_idx < T[:, None, None]
-    c = np.where(live, (1.0 - alpha[:, :, None]) ** t_idx, 0.0)
-    cc = (c * c).sum(-1)
-    cr = (c * r).sum(-1)
-    delta = np.where(cc > 0, cr / np.where(cc > 0, cc, 1.0), 0.0)
-    sse = (r * r).sum(-1) - delta * cr
-    return np.maximum(sse, 0.0), base + delta
-
-
-def fit_ses(Y: np.ndarray, T: np.ndarray, horizon: int, grid: int = 101):
-    """Fitted SES per series: (forecasts (B,H), sse, alpha, l0)."""
-    B = Y.shape[0]
-    alphas = np.broadcast_to(np.linspace(0.0, 1.0, grid), (B, grid)).copy()
-    sse, _ = _ses_sse(Y, T, alphas)
-    best = np.argmin(sse, axis=1)
-    step = 1.0 / (grid - 1)
-    lo = np.clip(alphas[np.arange(B), best] - step, 0.0, 1.0)
-    hi = np.clip(alphas[np.arange(B), best] + step, 0.0, 1.0)
-    g = (np.sqrt(5.0) - 1.0) / 2.0
-    for _ in range(40):
-        a = hi - g * (hi - lo)
-        b = lo + g * (hi - lo)
-        s, _ = _ses_sse(Y, T, np.stack([a, b], axis=1))
-        left = s[:, 0] <= s[:, 1]
-        hi = np.where(left, b, hi)
-        lo = np.where(left, lo, a)
-    cand = np.stack([alphas[np.arange(B), best], (lo + hi) / 2.0], axis=1)
-    s, l0 = _ses_sse(Y, T, cand)
-    pick = np.argmin(s, axis=1)
-    alpha = cand[np.arange(B), pick]
-    l0 = l0[np.arange(B), pick]
-    _, lvl = _ses_paths(Y, T, alpha[:, None], l0[:, None])
-    fc = np.repeat(lvl, horizon, axis=1)
-    return fc, s[np.arange(B), pick], alpha, l0
-
-
 # --------------------------------------------------------------- Holt ----
 
 
@@ -245,7 +187,8 @@ def _alpha_beta(p):
 
 
 def fit_holt(Y: np.ndarray, T: np.ndarray, horizon: int, grid: int = 41):
-    """Fitted additive-trend smoothing: (forecasts (B,H), sse, alpha, beta)."""
+    """Fitted additive-trend smoothing: (forecasts (B,H), sse, alpha, beta, initial
+    level, initial trend)."""
     B = Y.shape[0]
     g = np.linspace(0.0, 1.0, grid)
     A, K = np.meshgrid(g, g, indexing="ij")
@@ -282,7 +225,7 @@ def fit_holt(Y: np.ndarray, T: np.ndarray, horizon: int, grid: int = 41):
     _, lvl, tr = _holt_run(Y, T, a, b, l0, b0)
     k = np.arange(1, horizon + 1)[None, :]
     fc = lvl + k * tr
-    return fc, s[:, 0], a[:, 0], b[:, 0]
+    return fc, s[:, 0], a[:, 0], b[:, 0], l0[:, 0], b0[:, 0]
 
 
 # ------------------------------------------------------- Holt-Winters ----
@@ -471,15 +414,16 @@ def fit_holt_winters(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = SEASON
     return fc, best_s, best_P
 
 
+def hw_weights(P: np.ndarray) -> np.ndarray:
+    """``alpha``, ``beta`` and ``gamma`` (B, 3) of parameter rows of :func:`fit_holt_winters`."""
+    alpha, trend, season = np.clip(P[:, :3], 0.0, 1.0).T
+    return np.column_stack([alpha, alpha * trend, (1.0 - alpha) * season])
+
+
 def chunked(fn, series: list[np.ndarray], horizon: int, **kw):
-    """Apply a batched fit to ``series`` in chunks; returns per-series
-    forecasts (list of arrays) and SSE values."""
-    out_fc: list[np.ndarray] = []
-    out_sse: list[float] = []
-    for start in range(0, len(series), CHUNK):
-        part = series[start : start + CHUNK]
-        Y, T = _pad(part)
-        fc, sse, *_ = fn(Y, T, horizon, **kw)
-        out_fc.extend(list(fc))
-        out_sse.extend(list(sse))
-    return out_fc, out_sse
+    """Apply a batched fit to ``series`` in chunks; returns the fit's outputs
+    (forecasts, SSE values and parameters) for all series."""
+    parts = [
+        fn(*_pad(series[start : start + CHUNK]), horizon, **kw) for start in range(0, len(series), CHUNK)
+    ]
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))

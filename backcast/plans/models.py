@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backcast.config import DRIVERS, HORIZON
 from backcast.operators import features
 from backcast.operators.boosted_trees import forecast_trees
-from backcast.operators.fitted import fit_models, model_columns
+from backcast.operators.fitted import fit_models, model_columns, smoothing_parameters
 from backcast.operators.prepare import clean_series, prepare_panel
 from backcast.operators.scoring import long_forecasts, score_models
 from backcast.operators.series import with_holdout
@@ -104,6 +104,12 @@ def forecast_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_trees(clean_series(prepare_panel(load_panel(spark, folder)), HORIZON, (*DRIVERS, "seasonal_index")))
 
 
+def smoothing_fit_params(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights, initial states and squared error behind each clean merchant's
+    SES, Holt and Holt-Winters forecast."""
+    return smoothing_parameters(spark, holdout_series(load_panel(spark, folder)))
+
+
 def smoothing_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of SES, Holt and Holt-Winters on every clean series (Holt-
     Winters only where it applies)."""

@@ -7,30 +7,91 @@ import numpy as np
 import pytest
 
 from backcast.operators import regression_fit, sarima_fit, smoothing_fit
+from backcast.operators.fitted import smoothing_parameters
+from backcast.operators.level_fit import add_level_fit
 
 SEASON = np.array([80, 85, 90, 95, 100, 100, 100, 100, 100, 105, 115, 130], float)
 T48 = np.array([48])
 
 
-def test_ses_and_holt_on_a_ramp():
+def _ses_errors(y: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+    """Least squared error of each weight, by solving for the starting level."""
+    out = []
+    for a in alpha:
+        level, effect, errors, effects = 0.0, 1.0, [], []
+        for value in y:
+            errors.append(value - level)
+            effects.append(effect)
+            level, effect = a * value + (1 - a) * level, (1 - a) * effect
+        start = np.dot(errors, effects) / np.dot(effects, effects)
+        out.append(((np.array(errors) - start * np.array(effects)) ** 2).sum())
+    return np.array(out)
+
+
+def test_ses_reaches_the_brute_force_optimum(spark):
+    rng = np.random.default_rng(7)
+    series = [1000 + np.cumsum(rng.normal(0, 30, n)) for n in (12, 24, 36, 48, 48, 48)]
+    series += [1000 + rng.normal(0, 30, 48), 100.0 + 10 * np.arange(1, 49), np.full(30, 5.0), np.zeros(12)]
+    rows = [(i, [*y.tolist(), 9e9], len(y)) for i, y in enumerate(series)]  # the last value is no training month
+    table = spark.createDataFrame(rows, "id int, ys array<double>, n_train int")
+    for row in add_level_fit(table, "fit").collect():
+        y, fit = series[row.id], row.fit
+        best = _ses_errors(y, np.linspace(0, 1, 1001)).min()
+        assert fit.sse <= 1.01 * best + 1e-9
+        level, sse = fit.level_0, 0.0
+        for value in y:
+            sse += (value - level) ** 2
+            level = fit.alpha * value + (1 - fit.alpha) * level
+        assert fit.level == pytest.approx(level) and fit.sse == pytest.approx(sse, abs=1e-6)
+        if row.id == 7:
+            assert fit.level == pytest.approx(580.0, abs=1e-3)
+
+
+def _one_step_error(row, y: np.ndarray) -> float:
+    level, trend = row.level_0, row.trend_0 or 0.0
+    season, sse = list(row.season_0 or [1.0] * 12), 0.0
+    for t, value in enumerate(y):
+        base, factor = level + trend, season[t % 12]
+        sse += (value - base * factor) ** 2
+        new = row.alpha * value / factor + (1 - row.alpha) * base
+        trend = (row.beta or 0.0) * (new - level) + (1 - (row.beta or 0.0)) * trend
+        if row.season_0:
+            season[t % 12] = row.gamma * value / base + (1 - row.gamma) * factor
+        level = new
+    return sse
+
+
+def test_parameters_give_their_squared_error(spark):
+    rng = np.random.default_rng(5)
+    t = np.arange(1, 61)
+    series = {f"M{i}": (800 + 6 * i * t) * SEASON[(t - 1) % 12] / 100 * rng.uniform(0.95, 1.05, 60) for i in range(4)}
+    series |= {"flat": np.full(40, 7.0), "zero": np.zeros(24), "refund": rng.normal(0, 50, 48)}
+    rows = [(name, len(y) - 12, y.tolist()) for name, y in series.items()]
+    table = spark.createDataFrame(rows, "merchant_id string, n_train int, ys array<double>")
+    found = {(r.merchant_id, r.Model): r for r in smoothing_parameters(spark, table).collect()}
+    seasonal = {name for name in series if name not in ("zero", "refund")}
+    assert set(found) == {(n, m) for n in series for m in ("SES", "Holt")} | {(n, "Holt-Winters") for n in seasonal}
+    for (name, model), row in found.items():
+        y = series[name][:-12]
+        assert row.sse == pytest.approx(_one_step_error(row, y), rel=1e-6, abs=1e-8 * (y @ y) + 1e-12)
+        assert (row.beta is None, row.gamma is None, row.season_0 is None) == (
+            model == "SES", model != "Holt-Winters", model != "Holt-Winters")
+        assert 0 <= (row.beta or 0) <= row.alpha <= 1 and 0 <= (row.gamma or 0) <= 1 - row.alpha + 1e-12
+        assert found[name, "Holt"].sse <= 1.01 * found[name, "SES"].sse
+
+
+def test_holt_on_a_ramp():
     y = (100.0 + 10 * np.arange(1, 49))[None]
-    fc, _, alpha, _ = smoothing_fit.fit_ses(y, T48, 12)
-    assert fc[0] == pytest.approx(np.full(12, 580.0), abs=1e-3)
-    fc, sse, _, _ = smoothing_fit.fit_holt(y, T48, 12)
+    fc, sse, *_ = smoothing_fit.fit_holt(y, T48, 12)
     assert fc[0] == pytest.approx(580.0 + 10 * np.arange(1, 13), abs=1e-6)
     assert sse[0] < 1e-9
 
 
-def test_fits_reach_the_brute_force_optimum():
+def test_holt_reaches_the_brute_force_optimum():
     rng = np.random.default_rng(7)
     y = 1000 + np.cumsum(rng.normal(0, 30, size=(6, 48)), axis=1)
     T = np.full(6, 48)
-    _, sse, _, _ = smoothing_fit.fit_ses(y, T, 12)
-    dense = np.linspace(0, 1, 4001)
-    for i in range(6):
-        brute, _ = smoothing_fit._ses_sse(y[i : i + 1], T[i : i + 1], dense[None])
-        assert sse[i] <= brute.min() * (1 + 1e-9)
-    _, sse, _, _ = smoothing_fit.fit_holt(y, T, 12)
+    _, sse, *_ = smoothing_fit.fit_holt(y, T, 12)
     g = np.linspace(0, 1, 121)
     A, K = np.meshgrid(g, g, indexing="ij")
     for i in range(3):
