@@ -11,6 +11,7 @@ article is never template, however often it recurs.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -45,13 +46,18 @@ REPLIES = frozenset("comment comments respond".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}}
 _SCOPE = frozenset("ul ol dl table article main section div body".split())
+#: Subtrees that may be template are sought among so many elements around a text,
+#: the outermost ones.  Pages rarely nest half as deep.
+DEEPEST = 64
+_HIDDEN = "script|style|noscript|template|textarea|title|svg|iframe"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
+    r"<!--.*?(?:-->|(?P<comment>\Z))"  # without an end it takes the rest
+    rf"|<(?P<hidden>{_HIDDEN})\b.*?(?:</(?P=hidden)\s*>|(?P<rest>\Z))"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
+_OPENED = re.compile(rf"<!--|<(?:{_HIDDEN})\b", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -70,9 +76,10 @@ class Page:
         self.spared = spared
         self.holders: set[int] = set()  # starts of the elements around each unread article
         self.nodes: list[list[int]] = []  # start and end of each element in the source
-        self.main: list[int] = []
+        self.around: set[int] = set()  # nodes of articles and of the elements that hold them
         self.blocks: list[tuple[str, list[int], int, bool]] = []
         self._open: list[tuple[str, int, int, bool]] = []  # name, node, main rank, unread
+        self._names: Counter[str] = Counter()  # of the open elements
         self._replies: set[int] = set()  # nodes of reader comments
         self._text: list[str] = []
         self._read()
@@ -82,15 +89,22 @@ class Page:
         self._text.clear()
         if text:
             _, _, rank, unread = self._open[-1] if self._open else ("", 0, 0, False)
-            self.blocks.append((text, [entry[1] for entry in self._open], rank, unread))
+            self.blocks.append((text, self._holding(), rank, unread))
+
+    def _holding(self) -> list[int]:
+        """Nodes of the open elements, from the outermost one on."""
+        return [entry[1] for entry in self._open[:DEEPEST]]
 
     def _close(self, depth: int, end: int) -> None:
         for entry in self._open[depth:]:
             self.nodes[entry[1]][1] = end
+            self._names[entry[0]] -= 1
         del self._open[depth:]
 
     def _last(self, names: set[str], stop: frozenset[str]) -> int | None:
         """Depth of the innermost open element of ``names`` above any of ``stop``."""
+        if not any(self._names[name] for name in names):
+            return None
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] in names:
                 return depth
@@ -113,32 +127,36 @@ class Page:
             unread = unread or name in UNREAD or (name not in ("html", "body") and not marks.isdisjoint(named))
             unread = unread or (rank == 0 and (name == "header" or "header" in marks))
         if unread and name in ("article", "main"):
-            around = [entry[1] for entry in self._open] + [len(self.nodes)]
+            around = [*self._holding(), len(self.nodes)]
             if self._replies.isdisjoint(around):
                 self.holders.update([self.nodes[n][0] for n in around[:-1]] + [at])
         if not unread:
             rank = max(rank, 2 if name == "article" else int(name == "main" or "main" in marks))
         if rank == 2 and name == "article":
-            self.main.append(len(self.nodes))
+            self.around.update(self._holding(), [len(self.nodes)])
         self._open.append((name, len(self.nodes), rank, unread))
+        self._names[name] += 1
         self.nodes.append([at, len(self.html)])
 
     def _read(self) -> None:
-        html, done = self.html, 0
-        for token in _TOKEN.finditer(html):
+        html, done, token = self.html, 0, None
+        last = html.rfind(">") + 1  # no tag ends behind it, so none is sought there
+        for token in _TOKEN.finditer(html, 0, last):
             if token.start() > done:
                 self._text.append(unescape(html[done : token.start()]))
             done = token.end()
-            name = (token[3] or "").lower()
+            name = (token["name"] or "").lower()
             if name in BLOCKS:
                 self._flush()
-                if not token[2]:
-                    self._start(name, token[4], token.start())
+                if not token["end"]:
+                    self._start(name, token["attributes"], token.start())
                 elif (depth := self._last({name}, frozenset())) is not None:
                     self._close(depth, done)
             elif name == "br":
                 self._text.append(" ")
-        self._text.append(unescape(html[done:]))
+        if token is None or (token["comment"] is None and token["rest"] is None):
+            opened = _OPENED.search(html, max(done, last))
+            self._text.append(unescape(html[done : opened.start() if opened else len(html)]))
         self._flush()
         self._close(0, len(html))
 
@@ -159,10 +177,7 @@ class Page:
         """
         rank, kept = self.main_text()
         body = xxhash.xxh64_intdigest("\n".join(b[0] for b in kept)) - 2**63
-        around = {node for b in kept for node in b[1]} if rank == 0 else set()
-        for start in self.main:
-            a, b = self.nodes[start]
-            around.update(i for i, (x, y) in enumerate(self.nodes) if x <= a and b <= y)
+        around = self.around.union(*(b[1] for b in kept)) if rank == 0 else self.around
         hashes: dict[int, int] = {}
         out = []
         for text, nodes, own, unread in self.blocks:
@@ -204,7 +219,8 @@ def extract_text(pages: DataFrame, many: int = 5, share: float = 0.3) -> DataFra
     least ``many`` different main texts of the same host, and around at least
     ``share`` of all that the host has.  A NULL or empty page
     has an empty text; pages with a NULL url count as one host.  Repeated rows
-    are kept, and count once as template.  Other columns are ignored.
+    are kept, and count once as template.  Other columns are ignored.  Time and
+    memory grow in proportion to a page's length, also if its tags are broken.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -108,6 +109,15 @@ def test_page_text(spark):
     assert extract_text(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("part", ["<a ", "<div>a", "<center>", "<li>b", "<article>c", "<!-- ", "<i '>"])
+def test_long_broken_pages_are_read_in_linear_time(part):
+    """Made-up pages of a megabyte that never close what they open."""
+    start = time.perf_counter()
+    _, blocks = read_page(part * (1_000_000 // len(part))).result()
+    assert time.perf_counter() - start < 60  # seconds are needed; growth with the square takes hours
+    assert "".join(b["text"] for b in blocks).count("a") == (1_000_000 // len(part) if part in ("<a ", "<div>a") else 0)
+
+
 def test_page_text_keeps_what_articles_share(spark):
     """Invented pages: list items, cells and quotations that many articles of a site have."""
     shared = "<ul><li>Salt</li></ul><table><tr><td>10 g</td></tr></table><blockquote>Well said</blockquote>"
