@@ -1,127 +1,56 @@
-"""A panel table kept current by upserts: one row per merchant and month,
-the latest delivered version winning.
+"""A panel table kept current by upserts: one row per merchant and month, the
+latest delivered version winning.
 
-Rows live in hash buckets of the merchant id (``bucket=<b>`` folders).  An
-upsert touches only the buckets its rows fall in: it reads those buckets
-(partition pruning), merges them with the new rows under the winner rule, and
-replaces them with a dynamic partition overwrite.
-
-Each upsert carries a token (a stream's batch id).  The merged buckets are
-first written to a staging folder for that token and marked complete; the
-swap into the table is replayed from that staging copy after a failure, and a
-done-marker makes a replay of a finished token a no-op.  The first load of an
-empty table needs no staging copy and is written straight in.  Because the winner
-rule is a maximum, merging the same rows twice gives the same table.
+The table is plain Parquet, partitioned by month.  An upsert reads only the months
+its rows fall in, merges them with the new rows and lets Spark overwrite those
+partitions.  The winner of a merchant month is a maximum, so merging the same rows
+again, as after a failure, gives the same table.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backcast.operators.revisions import PANEL_COLUMNS, pick_latest
-from pyspark.sql.types import IntegerType, StructField, StructType
-
+from backcast.session import saved
 from backcast.sources.schemas import PANEL_SCHEMA
 
-KEY = "merchant_id"
-BUCKETS = 64
-TABLE_SCHEMA = StructType(PANEL_SCHEMA.fields + [StructField("bucket", IntegerType())])
-
-
-def bucket_of(col: str = KEY, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        spark.read.format("parquet").load(path).limit(0).collect()
-        return True
+        spark.read.parquet(path)  # fails if there is no folder, or no file in it
     except AnalysisException:
-        return False
-
-
-def _mark(spark: SparkSession, path: str, token: str) -> None:
-    spark.createDataFrame([(token,)], "token string").write.mode("overwrite").parquet(path)
+        return None
+    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
 def read_panel_table(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the panel table (empty with the panel schema if absent)."""
-    data = os.path.join(path, "data")
-    if not _exists(spark, data):
-        return spark.createDataFrame([], PANEL_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(data).select(*PANEL_COLUMNS)
-
-
-def upsert(
-    spark: SparkSession, rows: DataFrame, path: str, token: str, buckets: int = BUCKETS
-) -> None:
-    """Merge ``rows`` (dates already month starts) into the table at ``path``.
-
-    Idempotent per ``token``: a finished token is skipped, an interrupted one
-    resumes from its staged copy.
-    """
-    data = os.path.join(path, "data")
-    staged = os.path.join(path, "_staging", f"token={token}")
-    staged_mark = os.path.join(path, "_markers", f"staged-{token}")
-    done_mark = os.path.join(path, "_markers", f"done-{token}")
-    if _exists(spark, done_mark):
-        return
-    if not _exists(spark, data) and not _exists(spark, staged_mark):
-        # First load: nothing is read from the table, so the rows go straight
-        # in.  The write commits as one job; a replay after a stop before the
-        # done-marker merges the same rows again, which changes nothing.
-        (
-            pick_latest(rows.select(*PANEL_COLUMNS))
-            .withColumn("bucket", bucket_of(KEY, buckets))
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(data)
-        )
-        _mark(spark, done_mark, token)
-        return
-    if not _exists(spark, staged_mark):
-        incoming = pick_latest(rows.select(*PANEL_COLUMNS)).withColumn(
-            "bucket", bucket_of(KEY, buckets)
-        )
-        incoming = incoming.persist()
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if _exists(spark, data) and touched:
-            current = (
-                spark.read.schema(TABLE_SCHEMA)
-                .parquet(data)
-                .where(F.col("bucket").isin(touched))
-            )
-            merged = pick_latest(
-                current.select(*PANEL_COLUMNS).unionByName(incoming.select(*PANEL_COLUMNS))
-            ).withColumn("bucket", bucket_of(KEY, buckets))
-        else:
-            merged = incoming
-        (
-            merged.repartition("bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(staged)
-        )
-        incoming.unpersist()
-        _mark(spark, staged_mark, token)
-    stage_rows = spark.read.schema(TABLE_SCHEMA).parquet(staged)
+    stored = _stored(spark, path)
+    return spark.createDataFrame([], PANEL_SCHEMA).select(*PANEL_COLUMNS) if stored is None else stored
+
+
+def upsert(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Merge ``rows`` (dates already month starts) into the table at ``path``."""
+    latest = pick_latest(rows.select(*PANEL_COLUMNS))
+    stored = _stored(spark, path)
+    if stored is not None:
+        latest = saved(latest)
+        months = [r["date"] for r in latest.select("date").distinct().collect()]  # one per calendar month
+        # saved before it replaces the partitions it was read from
+        latest = saved(pick_latest(stored.where(F.col("date").isin(months)).union(latest)))
     (
-        stage_rows.repartition("bucket")
+        latest.hint("rebalance", "date")  # few files a month, yet a large month in many tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(data)
+        .partitionBy("date")
+        .parquet(path)
     )
-    _mark(spark, done_mark, token)
 
 
-def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, token: str | None = None) -> DataFrame:
+def upsert_latest(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Upsert ``rows`` into the table at ``path`` and return the whole table."""
-    upsert(spark, rows, path, token or uuid.uuid4().hex)
+    upsert(spark, rows, path)
     return read_panel_table(spark, path)

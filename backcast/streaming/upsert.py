@@ -1,10 +1,9 @@
 """Keep a panel table current from the streamed feed: the latest version of
 each merchant month wins.
 
-Each micro-batch is merged into the keyed panel table with an upsert whose
-token is the batch id.  The upsert is idempotent per token and the winner
-rule is a maximum, so a batch replayed after a failure, or an older version
-arriving late, never changes the outcome.
+Each micro-batch is merged into the panel table.  The winner of a merchant month
+is a maximum, so a batch replayed after a failure, or an older version arriving
+late, never changes the outcome.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ def start_upsert(
     """Start the streaming upsert query."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, _prepare(batch), table, token=f"batch-{batch_id}")
+        upsert(batch.sparkSession, _prepare(batch), table)
 
     w = (
         feed_stream(spark, source, max_files)

@@ -55,15 +55,15 @@ def test_upsert_latest_wins_and_replays_are_harmless(spark, scratch_dir):
     t1 = datetime.datetime(2021, 4, 2)
     t2 = datetime.datetime(2021, 6, 2)
     first = spark.createDataFrame([_version("A", 1, t2, 5.0)], PANEL_SCHEMA)
-    upsert(spark, latest_versions(first), table, token="b0")
+    upsert(spark, latest_versions(first), table)
     # an older version arriving late does not replace the newer one
     late = spark.createDataFrame([_version("A", 31, t1, 99.0), _version("B", 1, t1, 1.0)], PANEL_SCHEMA)
-    upsert(spark, latest_versions(late), table, token="b1")
-    # replaying a finished token changes nothing
-    upsert(spark, latest_versions(late), table, token="b1")
+    upsert(spark, latest_versions(late), table)
+    # merging the same rows again changes nothing
+    upsert(spark, latest_versions(late), table)
     # a tie on load time goes to the greater revenue
     tie = spark.createDataFrame([_version("A", 15, t2, 7.0)], PANEL_SCHEMA)
-    upsert(spark, latest_versions(tie), table, token="b2")
+    upsert(spark, latest_versions(tie), table)
     got = {r.merchant_id: r for r in read_panel_table(spark, table).collect()}
     assert got["A"].revenue == 7.0 and got["A"].date == datetime.date(2021, 3, 1)
     assert got["B"].revenue == 1.0
