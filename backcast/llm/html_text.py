@@ -11,7 +11,6 @@ article is never template, however often it recurs.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -79,7 +78,7 @@ class Page:
         self.around: set[int] = set()  # nodes of articles and of the elements that hold them
         self.blocks: list[tuple[str, list[int], int, bool]] = []
         self._open: list[tuple[str, int, int, bool]] = []  # name, node, main rank, unread
-        self._names: Counter[str] = Counter()  # of the open elements
+        self._names: dict[str, int] = {}  # how many elements of each name are open
         self._replies: set[int] = set()  # nodes of reader comments
         self._text: list[str] = []
         self._read()
@@ -98,12 +97,14 @@ class Page:
     def _close(self, depth: int, end: int) -> None:
         for entry in self._open[depth:]:
             self.nodes[entry[1]][1] = end
-            self._names[entry[0]] -= 1
+            left = self._names.pop(entry[0]) - 1
+            if left:
+                self._names[entry[0]] = left
         del self._open[depth:]
 
     def _last(self, names: set[str], stop: frozenset[str]) -> int | None:
         """Depth of the innermost open element of ``names`` above any of ``stop``."""
-        if not any(self._names[name] for name in names):
+        if self._names.keys().isdisjoint(names):
             return None
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] in names:
@@ -135,7 +136,7 @@ class Page:
         if rank == 2 and name == "article":
             self.around.update(self._holding(), [len(self.nodes)])
         self._open.append((name, len(self.nodes), rank, unread))
-        self._names[name] += 1
+        self._names[name] = self._names.get(name, 0) + 1
         self.nodes.append([at, len(self.html)])
 
     def _read(self) -> None:
