@@ -15,7 +15,7 @@ from backcast.operators.revisions import latest_versions
 from backcast.operators.selection import forecasts_by_origin, lowest
 from backcast.operators.series import series_rows
 from backcast.plans.common import load_panel
-from backcast.session import folder_tag, output_path, saved
+from backcast.session import folder_tag, once_per_input, output_path, saved
 from backcast.sources.sinks import read_table, write_table
 from backcast.sources.tables import table_path
 
@@ -70,12 +70,24 @@ def plan_next_year(spark: SparkSession, panel: DataFrame, target: str) -> dict[s
     return {"forecasts": forecasts, "left_out": read_table(spark, path, left_out.schema)}
 
 
+def _next_year(spark: SparkSession, folder: str, target: str | None) -> dict[str, DataFrame]:
+    """Tables of :func:`plan_next_year` for the latest version of every month, and
+    those versions as ``panel``.  Without a ``target`` jobs of a session share one run."""
+    feed = load_panel(spark, folder)
+
+    def run() -> dict[str, DataFrame]:
+        panel = saved(latest_versions(feed))
+        place = target or output_path(spark, "next_year-" + folder_tag(folder))
+        return {"panel": panel, **plan_next_year(spark, panel, place)}
+
+    return run() if target else once_per_input("next_year", folder, feed, run)
+
+
 def forecast_next_year(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each merchant's next 12 months by the model that did best in its own
     backtest, from the latest version of every month.  Merchants left out are
     listed with the reason in the table ``left_out`` under ``target``."""
-    target = target or output_path(spark, "next_year-" + folder_tag(folder))
-    forecasts = plan_next_year(spark, saved(latest_versions(load_panel(spark, folder))), target)["forecasts"]
+    forecasts = _next_year(spark, folder, target)["forecasts"]
     return forecasts.select(KEY, "step", "date", "Model", "holdout_MAPE", "forecast")
 
 
@@ -97,11 +109,9 @@ def plan_groups(forecasts: DataFrame, merchants: DataFrame, latest_month) -> Dat
 def revenue_plan(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Revenue planned for the next 12 months per region and business line,
     beside the same months of the year before."""
-    target = target or output_path(spark, "revenue_plan-" + folder_tag(folder))
-    panel = saved(latest_versions(load_panel(spark, folder)))
-    forecasts = plan_next_year(spark, panel, target)["forecasts"]
+    tables = _next_year(spark, folder, target)
     merchants = spark.read.parquet(table_path(folder, "merchants"))
-    return plan_groups(forecasts, merchants, panel.agg(F.max("date")).first()[0])
+    return plan_groups(tables["forecasts"], merchants, tables["panel"].agg(F.max("date")).first()[0])
 
 
 def selection_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from backcast.operators.scoring import _clean_array, long_forecasts, score_model
 from backcast.plans.common import baseline_models, load_panel
 from backcast.plans.models import design_series
 from backcast.plans.outputs import overlay
-from backcast.session import checkpoint_dir, folder_tag, output_path
+from backcast.session import checkpoint_dir, folder_tag, once_per_input, output_path
 from backcast.sources.schemas import BEST_MODEL_SCHEMA, LEADERBOARD_SCHEMA
 from backcast.sources.sinks import read_table, write_table
 
@@ -121,7 +121,7 @@ def run_portfolio(
     merchant with its reason), ``leaderboard`` (replaced, empty with schema
     when no merchant qualifies), ``best_models`` (by ``metric``) and
     ``forecasts`` (long holdout forecasts of all models).  Returns the tables
-    read back."""
+    read back, and as ``series`` the fitted series of :func:`fitted_series`."""
     models = list(models or PORTFOLIO_MODELS)
     prepared = prepare_panel(panel)
     fitted = fitted_series(spark, panel, models, horizon)
@@ -137,6 +137,7 @@ def run_portfolio(
     write_table(best, paths["best_models"], BEST_MODEL_SCHEMA)
     write_table(fc, paths["forecasts"], fc.schema)
     return {
+        "series": fitted,
         "status": read_table(spark, paths["status"], status.schema),
         "leaderboard": read_table(spark, paths["leaderboard"], LEADERBOARD_SCHEMA),
         "best_models": read_table(spark, paths["best_models"], BEST_MODEL_SCHEMA),
@@ -144,36 +145,41 @@ def run_portfolio(
     }
 
 
-def _portfolio(
-    spark: SparkSession, folder: str, job: str, metric: str = "MAPE"
-) -> dict[str, DataFrame]:
-    """Portfolio tables in the output folder of ``job``, so that no job
-    replaces the tables behind another one's result."""
-    target = output_path(spark, f"{job}-{folder_tag(folder)}-{metric}")
-    return run_portfolio(spark, load_panel(spark, folder), target, metric)
+def _portfolio(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Tables of the portfolio backtest of ``folder``.  All jobs of a session share
+    one run, so the models are fitted once per input."""
+    panel = load_panel(spark, folder)
+    target = output_path(spark, "portfolio-" + folder_tag(folder))
+    return once_per_input("portfolio", folder, panel, lambda: run_portfolio(spark, panel, target))
 
 
 def backtest_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Nine models backtested and scored on every merchant whose series is
     usable and whose fits are all finite (the leaderboard)."""
-    return _portfolio(spark, folder, "backtest_portfolio")["leaderboard"]
+    return _portfolio(spark, folder)["leaderboard"]
 
 
 def portfolio_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout forecasts of all nine models for every kept merchant."""
-    fc = _portfolio(spark, folder, "portfolio_forecasts")["forecasts"]
+    fc = _portfolio(spark, folder)["forecasts"]
     return fc.select(KEY, "Model", "model_order", F.col("step").cast("int").alias("step"), "date", "actual", "forecast")
 
 
 def portfolio_best_models(spark: SparkSession, folder: str, metric: str = "MAPE") -> DataFrame:
     """Best of the nine models per kept merchant by ``metric``."""
-    return _portfolio(spark, folder, "portfolio_best_models", metric)["best_models"]
+    return ranking.best_model(_portfolio(spark, folder)["leaderboard"], metric)
+
+
+def portfolio_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every merchant in the portfolio backtest: ``ok`` or the
+    first reason it was left out, fits without finite forecasts included."""
+    return _portfolio(spark, folder)["status"]
 
 
 def portfolio_report(spark: SparkSession, folder: str, metric: str = "MAPE") -> DataFrame:
     """The nine models compared across all kept merchants: mean ``metric``, its
     spread and outliers, and the gain over Seasonal Naive."""
-    return ranking.model_report(_portfolio(spark, folder, "portfolio_report")["leaderboard"], metric)
+    return ranking.model_report(_portfolio(spark, folder)["leaderboard"], metric)
 
 
 def portfolio_overlay(
@@ -182,11 +188,12 @@ def portfolio_overlay(
     """Chart table of one merchant, or of all: training history, holdout actuals
     and the forecasts of eight models, with the best model's rows marked.
     Merchants with a fit that is not finite have no rows."""
-    panel = load_panel(spark, folder)
-    if merchant_id is not None:
-        panel = filter_series(panel, merchant_id)
-    fitted = fitted_series(spark, panel, SERIES_MODELS)
-    return overlay(fitted.where("kept"), _model_map(SERIES_MODELS))
+    if merchant_id is None:
+        series = _portfolio(spark, folder)["series"]
+    else:
+        series = fitted_series(spark, filter_series(load_panel(spark, folder), merchant_id), SERIES_MODELS)
+    shown = F.array(*[F.lit(m) for m in SERIES_MODELS])
+    return overlay(series.where(~F.arrays_overlap("failed_models", shown)), _model_map(SERIES_MODELS))
 
 
 # ------------------------------------------------------- single series ----
@@ -264,13 +271,6 @@ def backtest_series(
     return metrics
 
 
-
-def portfolio_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every merchant in the portfolio backtest: ``ok`` or the
-    first reason it was left out, fits without finite forecasts included."""
-    return _portfolio(spark, folder, "portfolio_status")["status"]
-
-
 def series_forecast_wide(
     spark: SparkSession, folder: str, merchant_id: str | None = None
 ) -> DataFrame:

@@ -9,8 +9,13 @@ session), so a cluster never writes to a machine-local folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Tables made by costly runs: for session, job and folder, the version of the input and the tables.
+_runs: dict[tuple[str, str, str], tuple[tuple, dict[str, DataFrame]]] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -73,6 +78,31 @@ def folder_tag(folder: str) -> str:
     return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
+def files_version(table: DataFrame) -> tuple:
+    """What changes when a file behind ``table`` is added, replaced or removed.
+
+    Reads no column of the files, only how many rows each one has.
+    """
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    mark = F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))
+    return tuple(files.agg(F.count(F.lit(1)), mark).first())
+
+
+def once_per_input(
+    job: str, folder: str, table: DataFrame, run: Callable[[], dict[str, DataFrame]]
+) -> dict[str, DataFrame]:
+    """The tables that ``run`` makes of ``table``, read from ``folder``.
+
+    A session makes them once and then gives the same tables to every caller,
+    until the files behind ``table`` change.
+    """
+    place = (table.sparkSession.sparkContext.applicationId, job, folder_tag(folder))
+    version = files_version(table)
+    if place not in _runs or _runs[place][0] != version:
+        _runs[place] = (version, run())
+    return _runs[place][1]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers.
 

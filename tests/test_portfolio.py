@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from backcast.config import PORTFOLIO_MODELS, SERIES_MODELS
 from backcast.plans import portfolio
 from backcast.plans.common import load_panel
+from backcast.session import once_per_input
 from conftest import make_panel, panel_rows
 
 
@@ -85,3 +86,29 @@ def test_every_merchant_has_a_status(spark, folder, scratch_dir):
     steps = tables["forecasts"].groupBy("merchant_id", "Model").agg(F.count("forecast").alias("n"))
     assert {r.n for r in steps.collect()} == {12}
     assert tables["best_models"].count() == 3
+
+
+def test_models_are_fitted_again_only_when_the_input_changes(spark, scratch_dir):
+    place = os.path.join(scratch_dir, "merchant_months.parquet")
+    runs = []
+
+    def run():
+        runs.append(1)
+        return {"n": load_panel(spark, scratch_dir).groupBy().count()}
+
+    def n_rows():
+        return once_per_input("count", scratch_dir, load_panel(spark, scratch_dir), run)["n"].first()[0]
+
+    make_panel(spark, panel_rows("M0", [1.0, 2.0])).write.parquet(place)
+    assert [n_rows(), n_rows(), len(runs)] == [2, 2, 1]
+    make_panel(spark, panel_rows("M1", [3.0])).write.mode("append").parquet(place)
+    assert [n_rows(), n_rows(), len(runs)] == [3, 3, 2]
+
+
+def test_best_models_follow_the_metric_asked_for(spark, folder):
+    scores = portfolio.backtest_portfolio(spark, folder).toPandas()
+    for metric in ("MAPE", "RMSE"):
+        best = {r.merchant_id: r for r in portfolio.portfolio_best_models(spark, folder, metric).collect()}
+        assert set(best) == {"M0", "M1", "M2"}
+        for merchant, least in scores.groupby("merchant_id")[metric].min().items():
+            assert best[merchant][metric] == pytest.approx(least) and best[merchant].Best_By == metric
