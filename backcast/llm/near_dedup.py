@@ -7,6 +7,11 @@ are candidates.  Candidates that hang together form a family.  Within a family,
 pairs whose registers suggest enough similarity (corrected for registers that
 agree by chance) are confirmed on their full shingle sets.
 
+A large family is cut into blocks.  Every block is compared with the first one, which
+links most members of most families.  Members that still hang apart from the rest
+then meet every block by their registers, and only likely partners send their texts
+again.
+
 Texts with equal shingle sets are handled as one, and a family yields a spanning
 forest of its links instead of all pairs.
 """
@@ -17,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backcast.llm.common import read_table, saved, text_chunks
@@ -122,6 +127,18 @@ def register_levels(counts: np.ndarray) -> np.ndarray:
     return np.diff(np.exp(-per_bucket * 2.0 ** -np.arange(50)), axis=1, append=1)
 
 
+def likely_partners(
+    i: int, others: np.ndarray, counts: np.ndarray, registers: np.ndarray, levels: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Those of the sets ``others`` whose size and registers suggest a Jaccard index of
+    ``threshold`` with set ``i``."""
+    small, large = np.minimum(counts[others], counts[i]), np.maximum(counts[others], counts[i])
+    others = others[small >= threshold * large - 1e-9]
+    agree = (registers[others] == registers[i]).mean(axis=1)
+    by_chance = levels[others] @ levels[i] / (1 << MANTISSA)
+    return others[(agree - by_chance) / (1 - by_chance) >= threshold - MARGIN]
+
+
 def similar_sets(shingles: np.ndarray, counts: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """A spanning forest of the links between sets with a Jaccard index of at
     least ``threshold``, as index pairs."""
@@ -133,12 +150,7 @@ def similar_sets(shingles: np.ndarray, counts: np.ndarray, threshold: float) ->
     links = []
     for i in range(len(counts) - 1):
         rest = np.arange(i + 1, len(counts))
-        rest = rest[group[rest] != group[i]]
-        small, large = np.minimum(counts[rest], counts[i]), np.maximum(counts[rest], counts[i])
-        rest = rest[small >= threshold * large - 1e-9]
-        agree = (registers[rest] == registers[i]).mean(axis=1)
-        by_chance = levels[rest] @ levels[i] / (1 << MANTISSA)
-        rest = rest[(agree - by_chance) / (1 - by_chance) >= threshold - MARGIN]
+        rest = likely_partners(i, rest[group[rest] != group[i]], counts, registers, levels, threshold)
         if not len(rest):
             continue
         own = codes[starts[i] : starts[i] + counts[i]]
@@ -159,6 +171,78 @@ def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
 
+def _dealt(members: DataFrame, block: str, salt: int = 0) -> DataFrame:
+    """``members`` of families with the number of blocks their family is cut into
+    (``<block>s``) and their own ``block``, from 0."""
+    sets, shingles = F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES
+    size = members.groupBy("family").agg(F.greatest(F.ceil(sets), F.ceil(shingles)).alias(f"{block}s"))
+    # a saved table of sizes lets the join split a large family
+    return members.join(saved(size), "family").withColumn(
+        block, F.pmod(F.xxhash64("key", F.lit(salt)), F.col(f"{block}s"))
+    )
+
+
+def _all(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+
+def first_meetings(dealt: DataFrame) -> DataFrame:
+    """``key``, ``family`` and ``meet``: every block of a family meets the first one.
+
+    There are at most about twice as many rows as members.
+    """
+    first = dealt.where("block = 0").select("key", "family", _all("blocks").alias("meet"))
+    return first.union(dealt.where("block > 0").select("key", "family", "block"))
+
+
+def _stray_meetings(slim: DataFrame, dealt: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Members of families with several blocks that may have links not found yet, as
+    ``key``, ``family`` and ``meet``.
+
+    Strays are members outside the largest component of their family.  A missing link
+    has a stray at one end at least, so blocks of strays meet all blocks.
+    """
+    group = components(links).select(F.col("node").alias("key"), "component")
+    grouped = dealt.where("blocks > 1").join(group, "key", "left")
+    grouped = saved(grouped.withColumn("component", F.coalesce("component", "key")))
+    largest = grouped.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = largest.groupBy("family").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
+    strays = _dealt(grouped.join(largest, "family").where("component != largest").drop("largest"), "stray_block", 1)
+    open_families = strays.select("family", "stray_blocks").distinct()
+    members = grouped.join(open_families, "family")
+
+    def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in text_chunks(frames):
+            shingles, counts = shingle_sets(frame["text"].tolist())
+            registers = signatures(shingles, counts[counts > 0]).astype(np.uint16)
+            yield pd.DataFrame(
+                {"key": frame["key"][counts > 0].astype(object), "n": counts[counts > 0], "registers": [r.tobytes() for r in registers]}
+            )
+
+    kind = slim.schema["key"].dataType.simpleString()
+    texts = slim.join(members.select("key").distinct(), "key", "left_semi")
+    sketches = saved(texts.mapInPandas(sketch, f"key {kind}, n long, registers binary").dropDuplicates(["key"]))
+    guests = strays.withColumns({"guest": F.lit(True), "block": _all("blocks")})
+    hosts = members.withColumns({"guest": F.lit(False), "stray_block": _all("stray_blocks")})
+    meet = (F.col("stray_block") * F.col("blocks") + F.col("block")).alias("meet")
+    visits = [each.select("key", "family", meet, "component", "guest") for each in (guests, hosts)]
+
+    def likely(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.reset_index(drop=True)
+        counts, component = frame["n"].to_numpy(), frame["component"].to_numpy()
+        registers = np.frombuffer(b"".join(frame["registers"]), np.uint16).reshape(-1, BUCKETS)
+        levels, needed = register_levels(counts), np.zeros(len(frame), bool)
+        hosts = np.flatnonzero(~frame["guest"])
+        for i in np.flatnonzero(frame["guest"]):
+            partners = likely_partners(i, hosts[component[hosts] != component[i]], counts, registers, levels, threshold)
+            needed[partners] = True
+            needed[i] = len(partners) > 0
+        return frame.loc[needed, ["key", "family", "meet"]].drop_duplicates().astype(object)
+
+    meetings = visits[0].union(visits[1]).join(sketches, "key").groupBy("family", "meet")
+    return meetings.applyInPandas(likely, f"key {kind}, family {kind}, meet long")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -213,18 +297,6 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id
     families = components(bands.join(shared, "band").select(F.col("key").alias("a"), "b"))
     families = families.select(F.col("node").alias("key"), F.col("component").alias("family"))
 
-    # a large family is cut into blocks, and every two of them meet in one task
-    size = families.join(known.select("key", "n_shingles").distinct(), "key").groupBy("family")
-    sets, shingles = F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES
-    size = saved(size.agg(F.greatest(F.ceil(sets), F.ceil(shingles)).alias("blocks")))  # lets the join split a family
-    dealt = families.join(size, "family").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
-    others = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
-    )
-    members = slim.join(dealt.select("key", "family", "block", others.alias("meet")), "key")
-    members = members.select("key", "text", "family", "block", F.explode("meet").alias("meet"))
-
     def confirm(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("key").sort_values("key", ignore_index=True)
         shingles, counts = shingle_sets(frame["text"].fillna("").tolist())
@@ -232,8 +304,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id
         links = similar_sets(shingles, counts[counts > 0], threshold)
         return pd.DataFrame({"a": [keys[i] for i, _ in links], "b": [keys[j] for _, j in links]})
 
-    links = members.groupBy("family", "meet").applyInPandas(confirm, f"a {kind}, b {kind}")
-    links = links.union(copies.select(F.col("key").alias("a"), F.col("first").alias("b")))
+    def confirmed(meetings: DataFrame) -> DataFrame:
+        return slim.join(meetings, "key").groupBy("family", "meet").applyInPandas(confirm, f"a {kind}, b {kind}")
+
+    dealt = _dealt(families.join(known.select("key", "n_shingles").distinct(), "key"), "block")
+    links = confirmed(first_meetings(dealt)).union(copies.select(F.col("key").alias("a"), F.col("first").alias("b")))
+    if not dealt.where("blocks > 1").isEmpty():
+        links = saved(links)
+        links = links.union(confirmed(_stray_meetings(slim, dealt, links, threshold)))
     found = components(links).select(F.col("node").alias("key"), F.col("component").alias("component_id"))
     out = sketches.select("key", "n_shingles").join(found, "key", "left")
     out = out.withColumn("component_id", F.coalesce("component_id", "key"))

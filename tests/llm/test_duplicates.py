@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from backcast.llm import suffix_dedup
+from backcast.llm import near_dedup, suffix_dedup
 from backcast.llm.graph import components
 from backcast.llm.near_dedup import near_duplicates
 from backcast.llm.suffix_dedup import multikey_sort, remove_repeats
@@ -102,8 +102,10 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("threshold", [0.85, 0.8])
-def test_near_duplicates_match_brute_force(spark, threshold):
+@pytest.mark.parametrize(("threshold", "block"), [(0.85, 2000), (0.8, 2000), (0.85, 3), (0.95, 3)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, threshold, block):
+    """Also where families are cut into many blocks, linked as a whole or in parts."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", block)
     rows = _corpus(2)
     sets = {r[0]: _shingles(r[1]) for r in rows}
     component = {i: i for i in sets}
@@ -119,6 +121,13 @@ def test_near_duplicates_match_brute_force(spark, threshold):
     }
 
 
+def test_blocks_of_a_large_family_send_each_text_about_twice(spark):
+    rows = [(i, 1, i % 50, 50) for i in range(1000)]
+    found = near_dedup.first_meetings(spark.createDataFrame(rows, "key long, family long, block long, blocks long"))
+    meetings = found.groupBy("meet").count().collect()
+    assert {r.meet: r["count"] for r in meetings} == {0: 20} | {i: 40 for i in range(1, 50)}
+
+
 def test_near_duplicates_at_the_threshold(spark):
     """Of many pairs with a Jaccard index of just 0.8, none is missed."""
     rows = []
@@ -140,6 +149,14 @@ def test_near_duplicates_odd_keys(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_with_text_keys(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 2)
+    rows = [(f"k{i:02}", text) for i, text, *_ in _corpus(2)]
+    found = near_duplicates(spark.createDataFrame(rows, "url string, body string"), key="url", text="body").collect()
+    numbers = near_duplicates(spark.createDataFrame(_corpus(2), SCHEMA)).collect()
+    assert {r.url: r.component_id for r in found} == {f"k{r.doc_id:02}": f"k{r.component_id:02}" for r in numbers}
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
