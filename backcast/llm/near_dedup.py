@@ -195,15 +195,14 @@ def first_meetings(dealt: DataFrame) -> DataFrame:
     return first.union(dealt.where("block > 0").select("key", "family", "block"))
 
 
-def _stray_meetings(slim: DataFrame, dealt: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Members of families with several blocks that may have links not found yet, as
-    ``key``, ``family`` and ``meet``.
+def _stray_meetings(slim: DataFrame, dealt: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Members of families with over two blocks that may have links not found yet, as
+    ``key``, ``family`` and ``meet``.  ``found`` has the components known so far.
 
     Strays are members outside the largest component of their family.  A missing link
     has a stray at one end at least, so blocks of strays meet all blocks.
     """
-    group = components(links).select(F.col("node").alias("key"), "component")
-    grouped = dealt.where("blocks > 1").join(group, "key", "left")
+    grouped = dealt.where("blocks > 2").join(found.withColumnRenamed("node", "key"), "key", "left")
     grouped = saved(grouped.withColumn("component", F.coalesce("component", "key")))
     largest = grouped.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = largest.groupBy("family").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
@@ -274,7 +273,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id
                 bands[row] = code
             yield pd.DataFrame(
                 {
-                    "key": frame["key"],
+                    "key": frame["key"].astype(object),
                     "n_shingles": counts,
                     "sum1": _signed(np.diff(ends)),
                     "sum2": _signed(np.diff(twice)),
@@ -300,18 +299,18 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, key: str = "doc_id
     def confirm(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("key").sort_values("key", ignore_index=True)
         shingles, counts = shingle_sets(frame["text"].fillna("").tolist())
-        keys = frame["key"].to_numpy()[counts > 0]
+        keys = frame["key"][counts > 0].tolist()
         links = similar_sets(shingles, counts[counts > 0], threshold)
-        return pd.DataFrame({"a": [keys[i] for i, _ in links], "b": [keys[j] for _, j in links]})
+        return pd.DataFrame({"a": [keys[i] for i, _ in links], "b": [keys[j] for _, j in links]}, dtype=object)
 
     def confirmed(meetings: DataFrame) -> DataFrame:
         return slim.join(meetings, "key").groupBy("family", "meet").applyInPandas(confirm, f"a {kind}, b {kind}")
 
     dealt = _dealt(families.join(known.select("key", "n_shingles").distinct(), "key"), "block")
     links = confirmed(first_meetings(dealt)).union(copies.select(F.col("key").alias("a"), F.col("first").alias("b")))
-    if not dealt.where("blocks > 1").isEmpty():
-        links = saved(links)
-        links = links.union(confirmed(_stray_meetings(slim, dealt, links, threshold)))
+    if not dealt.where("blocks > 2").isEmpty():  # two blocks have met each other
+        joined = components(links)
+        links = joined.union(confirmed(_stray_meetings(slim, dealt, joined, threshold))).toDF("a", "b")
     found = components(links).select(F.col("node").alias("key"), F.col("component").alias("component_id"))
     out = sketches.select("key", "n_shingles").join(found, "key", "left")
     out = out.withColumn("component_id", F.coalesce("component_id", "key"))
