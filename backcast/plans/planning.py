@@ -6,15 +6,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backcast.config import HORIZON, SEASON
+from backcast.functions.columns import clean_double, month_start
 from backcast.operators.prepare import clean_series, prepare_panel, series_status
 from backcast.operators.revisions import latest_versions
 from backcast.operators.selection import forecasts_by_origin, lowest
 from backcast.operators.series import series_rows
-from backcast.plans.common import load_panel
+from backcast.operators.sheets import sheet_long
+from backcast.plans.common import load_panel, load_sheets
 from backcast.session import folder_tag, once_per_input, output_path, saved
 from backcast.sources.sinks import read_table, write_table
 from backcast.sources.tables import table_path
@@ -91,6 +93,11 @@ def forecast_next_year(spark: SparkSession, folder: str, target: str | None = No
     return forecasts.select(KEY, "step", "date", "Model", "holdout_MAPE", "forecast")
 
 
+def merchant_groups(merchants: DataFrame) -> DataFrame:
+    """Region and vertical of each merchant, once even if the directory repeats it."""
+    return merchants.groupBy(KEY).agg(F.min(F.struct("region", "vertical")).alias("group")).select(KEY, "group.*")
+
+
 def plan_groups(forecasts: DataFrame, merchants: DataFrame, latest_month) -> DataFrame:
     """Sums of next-year ``forecasts`` per region, vertical and month.
 
@@ -99,9 +106,7 @@ def plan_groups(forecasts: DataFrame, merchants: DataFrame, latest_month) -> Dat
     isn't there, so the groups of a month add up to all planned merchants.
     """
     current = forecasts.where(F.add_months("date", -F.col("step")) == F.lit(latest_month))
-    # one group per merchant, even if the directory repeats it
-    groups = merchants.groupBy(KEY).agg(F.min(F.struct("region", "vertical")).alias("group")).select(KEY, "group.*")
-    return current.join(groups, KEY, "left").groupBy("region", "vertical", "date").agg(
+    return current.join(merchant_groups(merchants), KEY, "left").groupBy("region", "vertical", "date").agg(
         F.count(F.lit(1)).alias("n_merchants"), F.sum("last_year").alias("last_year"), F.sum("forecast").alias("forecast")
     )
 
@@ -139,3 +144,37 @@ def selection_backtest(spark: SparkSession, folder: str) -> DataFrame:
         "best_MAPE",
         "baseline_MAPE",
     )
+
+
+def compare_sheets(sheets: DataFrame, panel: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Saved forecasts of ``sheets`` against the latest revenue in ``panel``, per
+    region, vertical, model and month.
+
+    ``variance`` is revenue less forecast, ``variance_to_date`` its sum since
+    January, and ``restated`` the part due to corrections since the sheet was made.
+    A month of a merchant counts where forecast, recorded and latest revenue exist.
+    Merchants that aren't in ``merchants`` count under NULL.
+    """
+    pairs = sheet_long(sheets).select(
+        KEY, "Model", month_start("date").alias("date"), clean_double("actual").alias("actual"),
+        clean_double("f").alias("forecast"),
+    ).dropna(subset=["actual", "forecast"])
+    latest = latest_versions(panel.join(sheets.select(KEY).distinct(), KEY, "left_semi"))
+    pairs = pairs.join(latest.where("revenue IS NOT NULL").select(KEY, "date", "revenue"), [KEY, "date"])
+    group = ["region", "vertical", "Model"]
+    months = pairs.join(merchant_groups(merchants), KEY, "left").groupBy(*group, "date").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.sum("forecast").alias("forecast"),
+        F.sum("revenue").alias("revenue"),
+        (F.sum("revenue") - F.sum("forecast")).alias("variance"),
+        (F.sum("revenue") - F.sum("actual")).alias("restated"),
+    )
+    to_date = Window.partitionBy(*group, F.year("date")).orderBy("date")
+    return months.withColumn("variance_to_date", F.sum("variance").over(to_date))
+
+
+def plan_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """How far revenue is from the saved forecasts, per region and business line,
+    month by month and for the year to date."""
+    merchants = spark.read.parquet(table_path(folder, "merchants"))
+    return compare_sheets(load_sheets(spark, folder), load_panel(spark, folder), merchants)

@@ -142,3 +142,22 @@ def test_trees_learn_from_all_merchants(spark, tmp_path):
     error = 200 * (rows["forecast"] - rows["actual"]).abs() / (rows["forecast"].abs() + rows["actual"].abs()).clip(1e-8)
     naive = backtest.metric_smape(spark, str(tmp_path / "1.0")).where("model = 'Seasonal Naive'").toPandas()
     assert error.groupby("merchant_id").mean().drop("none").mean() < 0.6 * naive["sMAPE"].mean()
+
+
+def test_variance_of_saved_forecasts(spark):
+    """Two made-up merchants in one group and one that the directory lacks."""
+    nan = float("nan")
+    sheet = [(month(48), "A", 90.0, 80.0), (month(49), "A", 100.0, 130.0), (month(48), "B", 50.0, 60.0),
+             (month(49), "B", 50.0, nan), (month(50), "B", 50.0, 60.0), (month(48), "C", 5.0, 7.0)]
+    blank = ", ".join(f"CAST(NULL AS double) {c}" for c in ("seasonal_naive", "sma_3", "wma", "ses", "holt", "holt_winters", "sarima"))
+    sheets = spark.createDataFrame(sheet, "date date, merchant_id string, actual double, naive double")
+    sheets = sheets.selectExpr("*", *blank.split(", "))
+    panel = make_panel(spark, panel_rows("A", [100.0, 110.0], 48, day=9) + panel_rows("B", [50.0, 50.0, None], 48)
+                       + panel_rows("C", [5.0], 48) + panel_rows("D", [9.0], 48))
+    merchants = spark.createDataFrame([("A", "EMEA", None), ("B", "EMEA", None)], "merchant_id string, region string, vertical string")
+    found = planning.compare_sheets(sheets, panel, merchants).drop("vertical", "Model").collect()
+    assert {tuple(r) for r in found} == {
+        ("EMEA", month(48), 2, 140.0, 150.0, 10.0, 10.0, 10.0),
+        ("EMEA", month(49), 1, 130.0, 110.0, -20.0, 10.0, -10.0),
+        (None, month(48), 1, 7.0, 5.0, -2.0, 0.0, -2.0),
+    }
