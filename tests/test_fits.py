@@ -135,6 +135,33 @@ def test_holt_winters_reaches_a_multi_start_optimum_with_weights_on_bounds():
     assert np.all(sse <= best * 1.01)
 
 
+def _seasonal_series(count: int) -> np.ndarray:
+    t = np.arange(1, 49)
+    noise = np.random.default_rng(9).uniform(0.9, 1.1, size=(count, 48))
+    return (500 + 5 * t) * SEASON[(t - 1) % 12] / 100 * noise
+
+
+def test_holt_winters_slopes_are_those_of_its_errors():
+    y, T = _seasonal_series(3), np.array([48, 40, 30])
+    P = smoothing_fit._hw_start(y, T)[:, :-1]
+    P[:, :3] = 0.3, 0.4, 0.2
+    slopes = smoothing_fit._hw_slopes(y, T, P)
+    for k in range(P.shape[1]):
+        step = np.zeros_like(P)
+        step[:, k] = 1e-5 * np.maximum(np.abs(P[:, k]), 0.1)
+        change = smoothing_fit._hw_resid(y, T, P + step) - smoothing_fit._hw_resid(y, T, P - step)
+        expected = change / (2 * step[:, k : k + 1])
+        assert slopes[:, k] == pytest.approx(expected, rel=1e-3, abs=1e-4 * np.abs(expected).max())
+
+
+def test_holt_winters_runs_few_recursions_a_series(monkeypatch):
+    # Finite differences from every start took thousands.
+    rows, errors = [], smoothing_fit._hw_errors
+    monkeypatch.setattr(smoothing_fit, "_hw_errors", lambda Y, *a, **k: rows.append(len(Y)) or errors(Y, *a, **k))
+    smoothing_fit.fit_holt_winters(_seasonal_series(40), np.full(40, 48), 12)
+    assert 0 < sum(rows) < 500 * 40
+
+
 def test_sarima_reproduces_a_deterministic_seasonal_trend():
     t = np.arange(1, 61)
     y = 1000 + 10 * t + SEASON[(t - 1) % 12]
