@@ -162,6 +162,15 @@ def test_holt_winters_runs_few_recursions_a_series(monkeypatch):
     assert 0 < sum(rows) < 500 * 40
 
 
+def test_holt_slopes_are_those_of_its_errors():
+    y, T = _seasonal_series(2), np.array([48, 30])
+    P = np.array([[0.3, 0.4, 500.0, 5.0], [0.8, 0.1, 450.0, -3.0]])
+    slopes = smoothing_fit._holt_slopes(y, T, P)
+    for k, step in enumerate(np.diag([1e-6, 1e-6, 1e-3, 1e-3])):
+        change = smoothing_fit._holt_resid(y, T, P + step) - smoothing_fit._holt_resid(y, T, P - step)
+        assert slopes[:, k] == pytest.approx(change / (2 * step[k]), rel=1e-4, abs=1e-3)
+
+
 def test_sarima_reproduces_a_deterministic_seasonal_trend():
     t = np.arange(1, 61)
     y = 1000 + 10 * t + SEASON[(t - 1) % 12]
