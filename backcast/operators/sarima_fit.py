@@ -54,26 +54,29 @@ def within_unit_circle(P: np.ndarray) -> np.ndarray:
 
 
 def autocovariances(P: np.ndarray, count: int, m: int = M) -> np.ndarray:
-    """Covariances of ``w`` at lags 0 to ``count - 1``, up to a factor.
+    """Covariances of ``w`` at lags 0 to ``count - 1`` (count, B), up to a factor.
 
     They convolve those of the monthly and of the seasonal ARMA(1,1) part.  Both
     fall geometrically, so seasons beyond the lags asked for sum in closed form.
     """
-    phi, theta, Phi, Theta = (P[:, i : i + 1] for i in range(4))
+    phi, theta, Phi, Theta = P.T
     most = 1 - UNIT_ROOT_GAP
     phi, Phi = (np.clip(within_unit_circle(a), -most, most) for a in (phi, Phi))
     month0, month1 = 1 + theta**2 + 2 * phi * theta, (1 + phi * theta) * (phi + theta)
     year0, year1 = 1 + Theta**2 + 2 * Phi * Theta, (1 + Phi * Theta) * (Phi + Theta)
     lags = np.arange(count)
     seasons = (count - 1) // m + 1
-    out = np.zeros((len(P), count))
-    for k in range(seasons):
-        apart = np.abs(lags - m * k)
-        monthly = np.where(apart == 0, month0, month1 * phi ** np.maximum(apart - 1, 0))
-        out += (year0 if k == 0 else year1 * Phi ** (k - 1)) * monthly
-    later = Phi ** (seasons - 1) * phi ** (m * seasons - lags - 1)
-    earlier = phi ** (m + lags - 1)
-    return out + year1 * month1 * (later + earlier) / (1 - Phi * phi**m)
+    powers = np.ones((m * seasons + m, len(P)))  # of phi
+    for k in range(1, len(powers)):
+        np.multiply(powers[k - 1], phi, out=powers[k])
+    monthly = np.concatenate([month0[None], month1 * powers[: m * seasons]])
+    out = year0 * monthly[:count]
+    for k in range(1, seasons):
+        out += year1 * Phi ** (k - 1) * monthly[np.abs(lags - m * k)]
+    rest = year1 * month1 / (1 - Phi * powers[m])
+    out += rest * Phi ** (seasons - 1) * powers[m * seasons - 1 - lags]
+    out += rest * powers[m - 1 : m - 1 + count]
+    return out
 
 
 def predicted(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M):
@@ -84,19 +87,21 @@ def predicted(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M):
     """
     B, size = W.shape
     cov = autocovariances(P, size, m)
-    W = W.copy()
-    mean = np.zeros((B, size))
-    var = np.empty((B, size))
-    var[:, 0] = cov[:, 0]
-    W[n <= 0, 0] = 0.0
-    weights = np.zeros((B, 0))  # of the latest value first
+    W = W.T.copy()  # a month of all series lies together
+    mean = np.zeros((size, B))
+    var = np.empty((size, B))
+    var[0] = cov[0]
+    W[0, n <= 0] = 0.0
+    weights = np.zeros((size, B))  # of the latest value first
     for t in range(1, size):
-        last = (cov[:, t] - np.einsum("bk,bk->b", weights, cov[:, t - 1 : 0 : -1])) / var[:, t - 1]
-        weights = np.concatenate([weights - last[:, None] * weights[:, ::-1], last[:, None]], axis=1)
-        var[:, t] = var[:, t - 1] * (1 - last**2)
-        mean[:, t] = np.einsum("bk,bk->b", weights, W[:, t - 1 :: -1])
-        W[:, t] = np.where(t < n, W[:, t], mean[:, t])
-    return mean, var
+        known = weights[: t - 1]
+        last = (cov[t] - np.einsum("kb,kb->b", known, cov[t - 1 : 0 : -1])) / var[t - 1]
+        known -= last * known[::-1]
+        weights[t - 1] = last
+        var[t] = var[t - 1] * (1 - last**2)
+        mean[t] = np.einsum("kb,kb->b", weights[:t], W[t - 1 :: -1])
+        W[t] = np.where(t < n, W[t], mean[t])
+    return mean.T, var.T
 
 
 def likelihood_errors(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M) -> np.ndarray:

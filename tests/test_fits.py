@@ -171,6 +171,12 @@ def test_holt_slopes_are_those_of_its_errors():
         assert slopes[:, k] == pytest.approx(change / (2 * step[k]), rel=1e-4, abs=1e-3)
 
 
+def test_sarima_covariances_fall_by_the_coefficient():
+    # Without seasonal and moving-average terms the lags have a known ratio.
+    found = sarima_fit.autocovariances(np.array([[0.5, 0.0, 0.0, 0.0], [-0.8, 0.0, 0.0, 0.0]]), 30)
+    assert found == pytest.approx(np.array([[0.5], [-0.8]]).T ** np.arange(30)[:, None])
+
+
 def test_sarima_reproduces_a_deterministic_seasonal_trend():
     t = np.arange(1, 61)
     y = 1000 + 10 * t + SEASON[(t - 1) % 12]
