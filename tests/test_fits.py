@@ -257,3 +257,18 @@ def test_regression_is_finite_without_promotions():
     X = np.column_stack([rng.uniform(1, 2, 60), np.zeros(60), rng.uniform(1, 2, 60)])
     y = 3 * X[:, 0] + rng.normal(0, 0.1, 60)
     assert np.all(np.isfinite(regression_fit.fit_predict(X, y, 48)))
+
+
+def test_derivatives_are_taken_once_at_each_place_of_a_search():
+    rng = np.random.default_rng(3)
+    Y = 1000 * (SEASON[np.arange(48) % 12] / 100) * (1 + rng.normal(0, 0.05, (6, 48)))
+    seen, slopes = [], smoothing_fit._hw_slopes
+    start = smoothing_fit._hw_start(Y, np.full(6, 48))[:, :16]
+    start[:, :3] = 0.9  # far from the best weights, so that some steps fail
+
+    def counted(Y, T, P):
+        seen.extend((y[0], *p) for y, p in zip(Y, P))
+        return slopes(Y, T, P)
+
+    smoothing_fit._lm(Y, np.full(6, 48), start, resid=smoothing_fit._hw_resid, slopes=counted)
+    assert len(seen) > 6 and len(set(seen)) == len(seen)
