@@ -8,7 +8,7 @@ import pytest
 
 from backcast.operators import regression_fit, sarima_fit, smoothing_fit
 from backcast.operators.fitted import smoothing_parameters
-from backcast.operators.level_fit import add_level_fit
+from backcast.operators.level_fit import add_level_fit, fit_level
 
 SEASON = np.array([80, 85, 90, 95, 100, 100, 100, 100, 100, 105, 115, 130], float)
 T48 = np.array([48])
@@ -272,3 +272,12 @@ def test_derivatives_are_taken_once_at_each_place_of_a_search():
 
     smoothing_fit._lm(Y, np.full(6, 48), start, resid=smoothing_fit._hw_resid, slopes=counted)
     assert len(seen) > 6 and len(set(seen)) == len(seen)
+
+
+def test_a_series_fits_alike_alone_and_beside_longer_ones():
+    rng = np.random.default_rng(11)
+    series = [1000 + np.cumsum(rng.normal(0, 30, n)) for n in (12, 30, 48)]
+    together = smoothing_fit.chunked(fit_level, series, 12)
+    for i, y in enumerate(series):
+        alone = smoothing_fit.chunked(fit_level, [y], 12)
+        assert all(np.array_equal(a[0], b[i]) for a, b in zip(alone, together))
