@@ -207,7 +207,7 @@ def run_batched(
     """Baseline backtest committed in ``batches`` merchant batches.
 
     Merchants that are not yet finished with their present figures fall into
-    batches by a hash of their id, and their feed rows are stored by batch once.
+    batches by a hash of their id, and their months and revenue are stored by batch once.
     A batch writes its leaderboard rows to a folder of its own and then records
     its merchants with that folder.  Only recorded folders are read, so a batch
     is visible once complete.  A restart skips recorded merchants, and one that
@@ -223,7 +223,8 @@ def run_batched(
     run = uuid.uuid4().hex
     source = os.path.join(target, "pending", run)
     batch = F.pmod(F.xxhash64(F.col(KEY)), F.lit(batches)).cast("int").alias("batch")
-    stored = panel.join(pending, KEY).select(*panel.columns, "version", batch)
+    figures = panel.select("date", KEY, "revenue")  # all that the baselines use
+    stored = figures.join(pending, KEY).select(*figures.columns, "version", batch)
     stored.write.partitionBy("batch").parquet(source)
     rows = spark.read.schema(stored.schema).parquet(source)
     for b in range(batches):
@@ -231,7 +232,7 @@ def run_batched(
         if part.isEmpty():
             continue
         results = os.path.join(target, "results", f"{run}-{b}")
-        board = baseline_leaderboard(part.select(*panel.columns), horizon)
+        board = baseline_leaderboard(part.select(*figures.columns), horizon)
         write_table(board, results, LEADERBOARD_SCHEMA)
         marks = part.select(KEY, "version", F.lit(results).alias("run")).distinct()
         marks.write.mode("append").parquet(finished)

@@ -131,6 +131,14 @@ def test_batched_backtest_equals_one_shot(spark, scratch_dir):
     assert first.where(F.col("merchant_id") == "M0").count() == 4
 
 
+def test_batches_store_only_what_the_baselines_use(spark, scratch_dir):
+    panel = make_panel(spark, panel_rows("a", [10.0 + t for t in range(30)]))
+    run_batched(spark, panel, scratch_dir, batches=2)
+    (run,) = os.listdir(os.path.join(scratch_dir, "pending"))
+    stored = spark.read.parquet(os.path.join(scratch_dir, "pending", run))
+    assert set(stored.columns) == {"date", "merchant_id", "revenue", "version", "batch"}
+
+
 def test_batched_backtest_scores_new_and_changed_merchants(spark, scratch_dir):
     def feed(names, factor=1.0):
         rows = [r for n in names for r in panel_rows(n, [factor * (50 + i % 12) for i in range(40)])]
