@@ -17,23 +17,19 @@ import numpy as np
 RCOND = 1e-10
 
 
-def design_rank(X: np.ndarray) -> int:
-    """Rank of the centred columns of ``X``, whatever their units."""
-    varying = X[:, np.ptp(X, axis=0) > 0]
-    centred = varying - varying.mean(axis=0)
-    length = np.linalg.norm(centred, axis=0)
-    return int(np.linalg.matrix_rank(centred / length, rtol=RCOND)) if length.size else 0
-
-
 def fit_predict(X: np.ndarray, y: np.ndarray, n_train: int) -> np.ndarray:
     """Fitted values on rows ``n_train..`` of ``X`` after fitting rows
-    ``0..n_train-1``.  ``X`` is (n, p), ``y`` (n,)."""
-    Xtr, ytr = X[:n_train], y[:n_train]
-    xm = Xtr.mean(axis=0)
-    ym = ytr.mean()
-    centred = Xtr - xm
-    rank = design_rank(Xtr)
-    left, size, right = np.linalg.svd(centred, full_matrices=False)
-    coef = right[:rank].T @ ((left[:, :rank].T @ (ytr - ym)) / size[:rank])
-    intercept = ym - xm @ coef
-    return X[n_train:] @ coef + intercept
+    ``0..n_train-1``.  ``X`` is (..., n, p) and ``y`` (..., n), for one series or many."""
+    Xtr, ytr = X[..., :n_train, :], y[..., :n_train, None]
+    xm = Xtr.mean(axis=-2, keepdims=True)
+    ym = ytr.mean(axis=-2, keepdims=True)
+    centred = np.where(np.ptp(Xtr, axis=-2, keepdims=True) > 0, Xtr - xm, 0.0)
+    # The triangular factor has the singular values of the design and is much smaller.
+    basis, small = np.linalg.qr(centred)
+    length = np.linalg.norm(small, axis=-2, keepdims=True)
+    rank = np.linalg.matrix_rank(small / np.where(length > 0, length, 1.0), rtol=RCOND)
+    left, size, right = np.linalg.svd(small, full_matrices=False)
+    used = np.arange(size.shape[-1]) < rank[..., None]
+    along = (left.mT @ (basis.mT @ (ytr - ym)))[..., 0]
+    coef = right.mT @ np.divide(along, size, out=np.zeros_like(along), where=used)[..., None]
+    return ((X[..., n_train:, :] - xm) @ coef + ym)[..., 0]

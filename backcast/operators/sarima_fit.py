@@ -12,6 +12,9 @@ gives each value's prediction error from all values before it, and the
 likelihood is greatest where the sum of squared standardised errors times the
 n-th root of the covariance determinant is least (Brockwell and Davis 1991).
 
+The recursion depends on the coefficients only.  So many coefficients are tried on
+all series with one matrix product each, and the search starts from a series' best.
+
 Coefficients are unconstrained.  One beyond 1 gives ``w`` the same
 covariances, up to scale, as its reciprocal, so both are equally likely; the
 one within the unit circle is reported and used.
@@ -23,24 +26,22 @@ so callers can treat the series as failed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
+
 import numpy as np
 
-from backcast.operators.smoothing_fit import CHUNK, _lm, _pad
+from backcast.operators.smoothing_fit import _lm
 
 M = 12
 #: Nearest an autoregressive coefficient comes to 1 in computing covariances,
 #: which have no finite value at 1.
 UNIT_ROOT_GAP = 1e-5
 
-#: Steps taken from every start before the best is chosen.
-TRIAL_STEPS = 20
-
-STARTS = [
-    (0.0, 0.0, 0.0, 0.0),
-    (0.5, -0.5, 0.0, 0.0),
-    (0.0, 0.0, 0.5, -0.5),
-    (-0.5, 0.5, -0.5, 0.5),
-]
+#: Coefficients tried on every series before the search.
+GRID = np.array(list(product(np.linspace(-0.9, 0.9, 6), repeat=4)))
+#: Most numbers of one matrix while the grid is tried.
+GRID_CELLS = 2_000_000
 
 
 def differenced(Y: np.ndarray, m: int = M) -> np.ndarray:
@@ -79,6 +80,19 @@ def autocovariances(P: np.ndarray, count: int, m: int = M) -> np.ndarray:
     return out
 
 
+def predictors(cov: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each place from the second on, how earlier values (the latest first) predict
+    it (places before, B), and the variance (B) of the error, from the covariances ``cov``."""
+    weights, var = np.zeros(cov.shape), cov[0]  # of the latest value first
+    for t in range(1, len(cov)):
+        known = weights[: t - 1]
+        last = (cov[t] - np.einsum("kb,kb->b", known, cov[t - 1 : 0 : -1])) / var
+        known -= last * known[::-1]
+        weights[t - 1] = last
+        var = var * (1 - last**2)
+        yield weights[:t], var
+
+
 def predicted(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M):
     """Each value's expectation given all before it, and its variance.
 
@@ -92,15 +106,12 @@ def predicted(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M):
     var = np.empty((size, B))
     var[0] = cov[0]
     W[0, n <= 0] = 0.0
-    weights = np.zeros((size, B))  # of the latest value first
-    for t in range(1, size):
-        known = weights[: t - 1]
-        last = (cov[t] - np.einsum("kb,kb->b", known, cov[t - 1 : 0 : -1])) / var[t - 1]
-        known -= last * known[::-1]
-        weights[t - 1] = last
-        var[t] = var[t - 1] * (1 - last**2)
-        mean[t] = np.einsum("kb,kb->b", weights[:t], W[t - 1 :: -1])
-        W[t] = np.where(t < n, W[t], mean[t])
+    shortest = n.min(initial=size)
+    for t, (weights, spread) in enumerate(predictors(cov), 1):
+        var[t] = spread
+        mean[t] = np.einsum("kb,kb->b", weights, W[t - 1 :: -1])
+        if t >= shortest:
+            W[t] = np.where(t < n, W[t], mean[t])
     return mean.T, var.T
 
 
@@ -113,6 +124,33 @@ def likelihood_errors(W: np.ndarray, n: np.ndarray, P: np.ndarray, m: int = M) -
         return np.where(known, (W - mean) / np.sqrt(var) * np.exp(spread / 2)[:, None], 0.0)
 
 
+def best_of_grid(W: np.ndarray, n: np.ndarray, m: int = M) -> np.ndarray:
+    """The coefficients of :data:`GRID` (B, 4) under which each series is likeliest."""
+    B, size = W.shape
+    known = np.arange(size)[:, None] < n
+    unit = np.maximum(np.abs(W).max(axis=1), 1e-300)  # single precision is enough to choose
+    values = np.where(known, (W / unit[:, None]).T, 0.0).astype(np.float32)
+    least, best = np.full(B, np.inf), np.zeros((B, 4))
+    for P in np.array_split(GRID, -(-len(GRID) * size * max(size, B) // GRID_CELLS)):
+        cov = autocovariances(P, size, m)
+        errors = np.zeros((len(P), size, size), np.float32)  # of each place, for a unit of each value
+        spread = np.zeros((size, len(P)))
+        errors[:, 0, 0], spread[0] = 1 / np.sqrt(cov[0]), np.log(cov[0])
+        for t, (weights, var) in enumerate(predictors(cov), 1):
+            errors[:, t, :t] = (-weights[::-1] / np.sqrt(var)).T
+            errors[:, t, t], spread[t] = 1 / np.sqrt(var), np.log(var)
+        found = errors @ values
+        found *= found
+        if not known.all():
+            found *= known
+        total = np.log(np.maximum(found.sum(axis=1), 1e-30)) + spread.cumsum(axis=0)[n - 1].T / n
+        first = total.argmin(axis=0)
+        total = total[first, np.arange(B)]
+        best[total < least] = P[first[total < least]]
+        least = np.minimum(least, total)
+    return best
+
+
 def fit_sarima(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = M):
     """Fit each series (row of ``Y`` with ``T`` values, more than ``m + 1``).
 
@@ -122,17 +160,10 @@ def fit_sarima(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = M):
     B = len(Y)
     W, n = differenced(Y, m), T - m - 1
 
-    def refine(W, n, P, iters):
-        return _lm(
-            W, n, P, iters=iters, resid=likelihood_errors, bounded=0, lam0=1e-2,
-            fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q), rtol=1e-8, patience=6,
-        )
-
-    # A few steps from every start show which one to follow to the end.
-    starts = len(STARTS)
-    P, s = refine(np.tile(W, (starts, 1)), np.tile(n, starts), np.repeat(np.array(STARTS), B, axis=0), TRIAL_STEPS)
-    best = np.nan_to_num(s, nan=np.inf).reshape(starts, B).argmin(axis=0)
-    best_P, best_s = refine(W, n, P.reshape(starts, B, 4)[best, np.arange(B)], 60)
+    best_P, best_s = _lm(
+        W, n, best_of_grid(W, n, m), iters=60, resid=likelihood_errors, bounded=0, lam0=0.1, worse=10.0,
+        fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q), rtol=1e-4, patience=3,
+    )
     best_P = within_unit_circle(best_P)
     rows = np.arange(B)
     with np.errstate(all="ignore"):
@@ -143,14 +174,3 @@ def fit_sarima(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = M):
     fc = y[rows[:, None], T[:, None] + np.arange(horizon)]
     fc = np.where(np.isfinite(fc).all(axis=1, keepdims=True), fc, np.nan)
     return fc, best_s, best_P
-
-
-def fit_sarima_series(series: list[np.ndarray], horizon: int):
-    """Fit a list of training arrays in chunks; (forecasts, least sums) per series."""
-    out_fc, out_s = [], []
-    for start in range(0, len(series), CHUNK):
-        Y, T = _pad(series[start : start + CHUNK])
-        fc, s, _ = fit_sarima(Y, T, horizon)
-        out_fc.extend(list(fc))
-        out_s.extend(list(s))
-    return out_fc, out_s

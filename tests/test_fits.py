@@ -234,6 +234,35 @@ def test_sarima_coefficients_beyond_one_are_as_likely_as_their_reciprocals():
     assert one == pytest.approx(other)
 
 
+def test_sarima_is_never_less_likely_than_any_coefficients_of_the_grid():
+    rng = np.random.default_rng(8)
+    y = _seasonal_series(20) + np.cumsum(rng.normal(0, 20, (20, 48)), axis=1)
+    T = np.where(np.arange(20) < 10, 48, 30)
+    _, least, _ = sarima_fit.fit_sarima(y, T, 12)
+    W, count = sarima_fit.differenced(y), len(sarima_fit.GRID)
+    for w, n, found in zip(W, T - 13, least):
+        errors = sarima_fit.likelihood_errors(np.tile(w, (count, 1)), np.full(count, n), sarima_fit.GRID)
+        assert found <= (errors**2).sum(axis=1).min() * (1 + 1e-6)
+
+
+def test_sarima_runs_few_recursions_a_series(monkeypatch):
+    # Four starts with finite differences took over 200.
+    rows, errors = [], sarima_fit.likelihood_errors
+    monkeypatch.setattr(sarima_fit, "likelihood_errors", lambda W, *a: rows.append(len(W)) or errors(W, *a))
+    sarima_fit.fit_sarima(_seasonal_series(40), np.full(40, 48), 12)
+    assert 0 < sum(rows) < 100 * 40
+
+
+def test_regressions_solved_together_equal_those_solved_alone():
+    rng = np.random.default_rng(6)
+    X, y = rng.normal(size=(5, 60, 4)), rng.normal(size=(5, 60))
+    X[1, :, 2] = 0.1  # never changes
+    X[2, :, 3] = 2 * X[2, :, 1]
+    together = regression_fit.fit_predict(X, y, 48)
+    for i in range(5):
+        assert together[i] == pytest.approx(regression_fit.fit_predict(X[i], y[i], 48), rel=1e-9)
+
+
 def test_regression_recovers_an_exact_linear_model():
     t = np.arange(1, 61)
     spend = 100 + (37 * t % 53)
