@@ -128,12 +128,13 @@ def run_portfolio(
     kept = fitted.where("kept")
     mm = _model_map(models)
     lb = score_models(kept, mm).select(*LEADERBOARD_COLUMNS)
-    best = ranking.best_model(lb, metric)
     fc = long_forecasts(kept, mm)
     status = status_with_fits(prepared, fitted)
     paths = {n: os.path.join(target, n) for n in ("status", "leaderboard", "best_models", "forecasts")}
     write_table(status, paths["status"], status.schema)
     write_table(lb, paths["leaderboard"], LEADERBOARD_SCHEMA)
+    # From the written scores, which would otherwise be computed again.
+    best = ranking.best_model(read_table(spark, paths["leaderboard"], LEADERBOARD_SCHEMA), metric)
     write_table(best, paths["best_models"], BEST_MODEL_SCHEMA)
     write_table(fc, paths["forecasts"], fc.schema)
     return {
