@@ -159,7 +159,6 @@ def fit_sarima(Y: np.ndarray, T: np.ndarray, horizon: int, m: int = M):
     """
     B = len(Y)
     W, n = differenced(Y, m), T - m - 1
-
     best_P, best_s = _lm(
         W, n, best_of_grid(W, n, m), iters=60, resid=likelihood_errors, bounded=0, lam0=0.1, worse=10.0,
         fd_step=lambda Q: 1e-7 + 1e-6 * np.abs(Q), rtol=1e-4, patience=3,
