@@ -45,6 +45,37 @@ def test_write_by_key_replaces_only_rewritten_keys(spark, scratch_dir):
     assert os.path.isdir(os.path.join(path, "merchant_id=A"))
 
 
+def test_write_by_key_makes_one_file_per_folder(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "per_key")
+    rows = [(m, "Naive", 1, v, None, 1.0, 1.0, 1.0) for m in ("A", "B 2") for v in (1.0, 2.0)]
+    for _ in range(2):
+        write_by_key(_board(spark, rows), path, "merchant_id", LEADERBOARD_SCHEMA)
+        assert [len(os.listdir(os.path.join(path, f"merchant_id={m}"))) for m in ("A", "B 2")] == [1, 1]
+    back = read_by_key(spark, path, "merchant_id", LEADERBOARD_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=lambda r: (r[0], r[3])) == rows
+
+
+def test_write_by_key_keeps_unusual_keys_and_replaces_files_of_other_writers(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "per_key")
+    ids = ["A", "a/b=c%", "1+1 %2B", "..", "Zoë", None]
+    earlier = _board(spark, [(m, "Naive", 1, 1.0, 1.0, 1.0, 1.0, 1.0) for m in ["A", "C"]])
+    earlier.write.partitionBy("merchant_id").parquet(path)
+    for value in (2.0, 3.0):
+        rows = [(m, "Naive", 1, value, 1.0, 1.0, 1.0, 1.0) for m in ids]
+        write_by_key(_board(spark, rows), path, "merchant_id", LEADERBOARD_SCHEMA)
+        got = {(r.merchant_id, r.MAPE) for r in read_by_key(spark, path, "merchant_id", LEADERBOARD_SCHEMA).collect()}
+        assert got == {(m, value) for m in ids} | {("C", 1.0)}
+
+
+def test_read_by_key_discovers_no_partitions(spark, scratch_dir, capsys):
+    write_by_key(_board(spark, [("A", "Naive", 1, 1.0, 1.0, 1.0, 1.0, 1.0)]), scratch_dir, "merchant_id", LEADERBOARD_SCHEMA)
+    back = read_by_key(spark, scratch_dir, "merchant_id", LEADERBOARD_SCHEMA)
+    assert back.schema == LEADERBOARD_SCHEMA
+    back.explain()
+    scanned = capsys.readouterr().out.split("FileScan parquet [")[1].split("]")[0]
+    assert "MAPE" in scanned and "merchant_id" not in scanned
+
+
 def _version(merchant, day, loaded, revenue):
     return (datetime.date(2021, 3, day), merchant, "EMEA", "Retail", revenue, 1, None, None, None,
             None, None, None, None, loaded)
